@@ -30,7 +30,7 @@ from quipu.session import new_location
 
 
 def _partition_dir(path: str, spec: Mapping[str, object]) -> str:
-    parts = [f"{k}={v}" for k, v in spec.items()]
+    parts = [f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in spec.items()]
     return os.path.join(path, *parts)
 
 
@@ -60,23 +60,15 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     ])
 
 
-def ensure_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
-    """Create an empty table with ``df``'s schema at ``path`` if none exists.
-
-    Returns True when the table was created.  An existing table keeps its
-    schema and rows.
-    """
-    spark = df.sparkSession
-    if table_exists(spark, path):
-        return False
-    empty = df.limit(0)
+def ensure_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Create an empty table with ``df``'s schema at ``path`` unless one
+    exists; an existing table keeps its schema and rows (write mode
+    ``ignore``).  Readers pass the declared schema, so an empty partitioned
+    table reads back as zero rows with every column."""
+    writer = df.limit(0).write.mode("ignore")
     if partition_by:
-        # An empty partitioned write leaves no data file to carry the
-        # schema, so the empty table is written unpartitioned; later
-        # partition writes add ``col=value`` folders beside it.
-        empty = empty.select([c for c in df.columns if c not in partition_by])
-    empty.coalesce(1).write.mode("errorifexists").parquet(path)
-    return True
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -119,36 +111,41 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     rewritten; a touched partition left without rows is written empty.
     Rows where the predicate is null are kept (they do not match).
     """
-    target = read_back(spark, path, schema)
+    target = read_back(spark, path, schema or new.schema)
     new = new.select(target.columns)
     outside = new.where(~_matches(predicate)).limit(1).count()
     if outside:
         raise ValueError("new rows fall outside the replacement predicate")
 
     keys = list(partition_by)
-    touched_rows = (target.where(_matches(predicate)).select(keys)
-                    .unionByName(new.select(keys)).distinct().collect())
-    if not touched_rows:
+    touched = (target.where(_matches(predicate)).select(keys)
+               .unionByName(new.select(keys)).distinct())
+    touched_specs = [r.asDict() for r in touched.collect()]
+    if not touched_specs:
         return
-    touched = [r.asDict() for r in touched_rows]
-    in_touched = None
-    for spec in touched:
-        cond = None
-        for k, v in spec.items():
-            c = F.col(k).eqNullSafe(F.lit(v))
-            cond = c if cond is None else cond & c
-        in_touched = cond if in_touched is None else in_touched | cond
+    # Rows of the touched partitions that stay: a semi join against the
+    # touched partition list (one row per partition, so Spark broadcasts it
+    # by its measured size) instead of a long OR of literals.
+    same_partition = None
+    for k in keys:
+        c = F.col(f"t.{k}").eqNullSafe(F.col(f"p.{k}"))
+        same_partition = c if same_partition is None else same_partition & c
+    kept = (target.where(~_matches(predicate)).alias("t")
+            .join(touched.alias("p"), same_partition, "left_semi"))
 
     staged_path = new_location(spark, "stage")
-    kept = target.where(in_touched & ~_matches(predicate))
-    kept.unionByName(new).write.mode("overwrite").partitionBy(*keys).parquet(staged_path)
+    # Rebalance on the partition columns: each partition folder gets few
+    # files, and AQE still splits a partition that is much larger than the
+    # rest.
+    (kept.unionByName(new).hint("rebalance", *keys)
+     .write.mode("overwrite").partitionBy(*keys).parquet(staged_path))
     staged = read_back(spark, staged_path, target.schema)
     present = {tuple(r) for r in staged.select(keys).distinct().collect()}
 
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
     empty = target.limit(0).drop(*keys)
-    for spec in touched:
+    for spec in touched_specs:
         if tuple(spec[k] for k in keys) not in present:
             empty.coalesce(1).write.mode("overwrite").parquet(_partition_dir(path, spec))
 
