@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -102,7 +102,7 @@ def _matches(predicate: Column) -> Column:
 
 
 def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Column,
-                  partition_by: Sequence[str], schema: StructType | None = None) -> None:
+                  partition_by: Sequence[str], schema: StructType | None = None) -> int:
     """Replace the rows of the table at ``path`` that match ``predicate`` by
     ``new``.
 
@@ -110,6 +110,7 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     Only partitions that hold matching rows or receive new rows are
     rewritten; a touched partition left without rows is written empty.
     Rows where the predicate is null are kept (they do not match).
+    Returns the number of new rows written, observed during the write.
     """
     target = read_back(spark, path, schema or new.schema)
     new = new.select(target.columns)
@@ -117,12 +118,17 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     if outside:
         raise ValueError("new rows fall outside the replacement predicate")
 
+    obs = Observation()
+    observed_new = new.observe(obs, F.count(F.lit(1)).alias("rows"))
     keys = list(partition_by)
+    if not keys:
+        _rewrite_whole(spark, path, target.where(~_matches(predicate)).unionByName(observed_new))
+        return int(obs.get["rows"])
     touched = (target.where(_matches(predicate)).select(keys)
                .unionByName(new.select(keys)).distinct())
     touched_specs = [r.asDict() for r in touched.collect()]
     if not touched_specs:
-        return
+        return 0
     # Rows of the touched partitions that stay: a semi join against the
     # touched partition list (one row per partition, so Spark broadcasts it
     # by its measured size) instead of a long OR of literals.
@@ -137,7 +143,7 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     # Rebalance on the partition columns: each partition folder gets few
     # files, and AQE still splits a partition that is much larger than the
     # rest.
-    (kept.unionByName(new).hint("rebalance", *keys)
+    (kept.unionByName(observed_new).hint("rebalance", *keys)
      .write.mode("overwrite").partitionBy(*keys).parquet(staged_path))
     staged = read_back(spark, staged_path, target.schema)
     present = {tuple(r) for r in staged.select(keys).distinct().collect()}
@@ -148,6 +154,15 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     for spec in touched_specs:
         if tuple(spec[k] for k in keys) not in present:
             empty.coalesce(1).write.mode("overwrite").parquet(_partition_dir(path, spec))
+    return int(obs.get["rows"])
+
+
+def _rewrite_whole(spark: SparkSession, path: str, content: DataFrame) -> None:
+    """Replace an unpartitioned table with ``content`` that may read it:
+    stage the content first, then overwrite the table from the stage."""
+    staged_path = new_location(spark, "stage")
+    content.write.mode("overwrite").parquet(staged_path)
+    read_back(spark, staged_path, content.schema).write.mode("overwrite").parquet(path)
 
 
 def append_rows(df: DataFrame, path: str, schema: StructType,
