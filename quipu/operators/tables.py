@@ -122,7 +122,7 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     observed_new = new.observe(obs, F.count(F.lit(1)).alias("rows"))
     keys = list(partition_by)
     if not keys:
-        _rewrite_whole(spark, path, target.where(~_matches(predicate)).unionByName(observed_new))
+        rewrite_table(spark, path, target.where(~_matches(predicate)).unionByName(observed_new))
         return int(obs.get["rows"])
     touched = (target.where(_matches(predicate)).select(keys)
                .unionByName(new.select(keys)).distinct())
@@ -157,7 +157,7 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     return int(obs.get["rows"])
 
 
-def _rewrite_whole(spark: SparkSession, path: str, content: DataFrame) -> None:
+def rewrite_table(spark: SparkSession, path: str, content: DataFrame) -> None:
     """Replace an unpartitioned table with ``content`` that may read it:
     stage the content first, then overwrite the table from the stage."""
     staged_path = new_location(spark, "stage")
