@@ -125,3 +125,91 @@ BEST_PRICE_PER_MATERIAL_SQL = """
 SELECT matnr, bwkey, CAST(coalesce(max(CASE WHEN verpr <> 0 THEN verpr END), 0) AS DECIMAL(15,2)) AS verpr
 FROM material_prices GROUP BY matnr, bwkey
 """
+
+
+# --------------------------------------------------------------------------
+# Countries and storage locations
+
+# Spanish names and nationalities of the countries in the extracts.
+COUNTRY_TEXTS = [
+    ("EC", "ECUADOR", "ECUATORIANA"),
+    ("PE", "PERU", "PERUANA"),
+    ("BO", "BOLIVIA", "BOLIVIANA"),
+    ("CL", "CHILE", "CHILENA"),
+]
+# Slice of the warehouse holding each country's rows (Bolivia lives in PE).
+COUNTRY_SLICE = {"EC": "EC", "PE": "PE", "BO": "PE"}
+
+
+def countries(spark: SparkSession, base: str) -> DataFrame:
+    """Country dimension per slice: countries invoiced by the live client,
+    with Spanish name, nationality and local currency (the currency most of
+    the country's invoices use)."""
+    from quipu.operators.relational import top_one
+
+    docs = read_raw(spark, base, "billing_docs").where(F.col("mandt") == LIVE_CLIENT)
+    usage = docs.groupBy("land1", "waerk").agg(F.count(F.lit(1)).alias("__n"))
+    currency = top_one(usage, ["land1"], [F.col("__n").desc(), F.col("waerk")])
+    texts = spark.createDataFrame(COUNTRY_TEXTS, "land1 string, descPais string, nacionalidad string")
+    slices = spark.createDataFrame(list(COUNTRY_SLICE.items()), "land1 string, etlSourceDatabase string")
+    x = currency.join(F.broadcast(texts), "land1", "left").join(F.broadcast(slices), "land1")
+    return x.select(F.col("land1").alias("codPais"), "descPais", "nacionalidad",
+                    F.col("waerk").alias("moneda"), "etlSourceDatabase")
+
+
+def build_countries(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Country dimension written slice by slice and read back."""
+    target = target or new_location(spark, "cat_pais")
+    dim = countries(spark, base)
+    for slice_value in sorted(set(COUNTRY_SLICE.values())):
+        replace_slice(dim.where(F.col("etlSourceDatabase") == slice_value), target, slice_value)
+    return read_back(spark, target, dim.schema).select(*dim.columns)
+
+
+BUILD_COUNTRIES_SQL = """
+WITH u AS (SELECT land1, waerk, count(*) AS n FROM billing_docs WHERE mandt = '300' GROUP BY ALL),
+c AS (SELECT land1, arg_max(waerk, (n, -ascii(waerk))) AS waerk FROM u GROUP BY land1)
+SELECT land1 AS codPais,
+  CASE land1 WHEN 'EC' THEN 'ECUADOR' WHEN 'PE' THEN 'PERU' WHEN 'BO' THEN 'BOLIVIA' WHEN 'CL' THEN 'CHILE' END AS descPais,
+  CASE land1 WHEN 'EC' THEN 'ECUATORIANA' WHEN 'PE' THEN 'PERUANA' WHEN 'BO' THEN 'BOLIVIANA' WHEN 'CL' THEN 'CHILENA' END AS nacionalidad,
+  waerk AS moneda, CASE land1 WHEN 'EC' THEN 'EC' ELSE 'PE' END AS etlSourceDatabase
+FROM c WHERE land1 IN ('EC', 'PE', 'BO')
+"""
+
+
+def plant_countries(spark: SparkSession, base: str) -> DataFrame:
+    """Country of each plant: the country most of its invoice lines are
+    billed in (ties to the smaller code)."""
+    from quipu.operators.relational import top_one
+
+    items = read_raw(spark, base, "billing_items").select("mandt", "vbeln", "werks")
+    docs = read_raw(spark, base, "billing_docs").select("mandt", "vbeln", "land1")
+    usage = items.join(docs, ["mandt", "vbeln"]).groupBy("werks", "land1") \
+        .agg(F.count(F.lit(1)).alias("__n"))
+    return top_one(usage, ["werks"], [F.col("__n").desc(), F.col("land1")]).select("werks", "land1")
+
+
+def storage_locations(spark: SparkSession, base: str) -> DataFrame:
+    """Storage-location dimension: every (plant, location) in use, plus an
+    unknown 'ND' member per plant, with the plant's country and slice.
+    Movements are Ecuadorian, so plants seen only in movements are EC."""
+    from quipu.plans.stock import add_unknown_location_members
+
+    members = add_unknown_location_members(spark, base)
+    country = plant_countries(spark, base)
+    slices = spark.createDataFrame(list(COUNTRY_SLICE.items()), "land1 string, etlSourceDatabase string")
+    x = members.join(country, "werks", "left") \
+        .withColumn("land1", F.coalesce(F.col("land1"), F.lit("EC"))) \
+        .join(F.broadcast(slices), "land1", "left")
+    return x.select(F.col("lgort").alias("almCodigo"), "almNombre",
+                    F.lit(None).cast("string").alias("almTipoCen"), F.col("werks").alias("mcuCod"),
+                    F.col("land1").alias("codPais"), "etlSourceDatabase")
+
+
+def build_storage_locations(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Storage-location dimension written per slice and clustered on plant."""
+    target = target or new_location(spark, "cat_almacen")
+    dim = storage_locations(spark, base)
+    for slice_value in sorted(set(COUNTRY_SLICE.values())):
+        replace_slice(dim.where(F.col("etlSourceDatabase") == slice_value), target, slice_value)
+    return read_back(spark, target, dim.schema).select(*dim.columns)
