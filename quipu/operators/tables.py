@@ -101,60 +101,71 @@ def _matches(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
+def _partition_filter(target: DataFrame, keys: Sequence[str], specs: DataFrame) -> DataFrame:
+    """Rows of ``target`` whose partition values appear in ``specs`` (a semi
+    join on null-safe equality against one row per partition, which Spark
+    broadcasts by its measured size)."""
+    cond = None
+    for k in keys:
+        c = F.col(f"t.{k}").eqNullSafe(F.col(f"p.{k}"))
+        cond = c if cond is None else cond & c
+    return target.alias("t").join(specs.alias("p"), cond, "left_semi")
+
+
 def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Column,
                   partition_by: Sequence[str], schema: StructType | None = None) -> int:
     """Replace the rows of the table at ``path`` that match ``predicate`` by
     ``new``.
 
-    New rows outside the predicate fail the job before the target changes.
-    Only partitions that hold matching rows or receive new rows are
-    rewritten; a touched partition left without rows is written empty.
-    Rows where the predicate is null are kept (they do not match).
-    Returns the number of new rows written, observed during the write.
+    ``new`` is computed once and staged in the shared work folder; that
+    copy is validated (a row outside the predicate fails the job before the
+    target changes) and is what gets written, so ``new`` may itself read
+    the target.  Only partitions that hold matching rows or receive new rows
+    are rewritten; a touched partition left without rows is written empty.
+    Rows where the predicate is null are kept (they do not match).  Returns
+    the number of new rows, observed while staging them.
     """
     target = read_back(spark, path, schema or new.schema)
-    new = new.select(target.columns)
-    outside = new.where(~_matches(predicate)).limit(1).count()
-    if outside:
+    keys = list(partition_by)
+    obs = Observation()
+    stage_new = new_location(spark, "stage-new")
+    staged_writer = new.select(target.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+    if keys:
+        staged_writer.hint("rebalance", *keys).write.partitionBy(*keys).parquet(stage_new)
+    else:
+        staged_writer.write.parquet(stage_new)
+    written = int(obs.get["rows"])
+    new_rows = read_back(spark, stage_new, target.schema)
+    if new_rows.where(~_matches(predicate)).limit(1).count():
         raise ValueError("new rows fall outside the replacement predicate")
 
-    obs = Observation()
-    observed_new = new.observe(obs, F.count(F.lit(1)).alias("rows"))
-    keys = list(partition_by)
     if not keys:
-        rewrite_table(spark, path, target.where(~_matches(predicate)).unionByName(observed_new))
-        return int(obs.get["rows"])
-    touched = (target.where(_matches(predicate)).select(keys)
-               .unionByName(new.select(keys)).distinct())
+        rewrite_table(spark, path, target.where(~_matches(predicate)).unionByName(new_rows))
+        return written
+
+    new_parts = new_rows.select(keys).distinct()
+    old_parts = target.where(_matches(predicate)).select(keys).distinct()
+    touched = old_parts.unionByName(new_parts).distinct()
     touched_specs = [r.asDict() for r in touched.collect()]
     if not touched_specs:
         return 0
-    # Rows of the touched partitions that stay: a semi join against the
-    # touched partition list (one row per partition, so Spark broadcasts it
-    # by its measured size) instead of a long OR of literals.
-    same_partition = None
-    for k in keys:
-        c = F.col(f"t.{k}").eqNullSafe(F.col(f"p.{k}"))
-        same_partition = c if same_partition is None else same_partition & c
-    kept = (target.where(~_matches(predicate)).alias("t")
-            .join(touched.alias("p"), same_partition, "left_semi"))
-
-    staged_path = new_location(spark, "stage")
-    # Rebalance on the partition columns: each partition folder gets few
-    # files, and AQE still splits a partition that is much larger than the
-    # rest.
-    (kept.unionByName(observed_new).hint("rebalance", *keys)
-     .write.mode("overwrite").partitionBy(*keys).parquet(staged_path))
-    staged = read_back(spark, staged_path, target.schema)
-    present = {tuple(r) for r in staged.select(keys).distinct().collect()}
-
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    kept = _partition_filter(target.where(~_matches(predicate)), keys, touched)
+    content = new_rows
+    if kept.limit(1).count():
+        # Existing rows stay in some touched partition: stage the full new
+        # content of those partitions before overwriting them.
+        stage_all = new_location(spark, "stage")
+        (kept.unionByName(new_rows).hint("rebalance", *keys)
+         .write.partitionBy(*keys).parquet(stage_all))
+        content = read_back(spark, stage_all, target.schema)
+    present = {tuple(r) for r in content.select(keys).distinct().collect()}
+    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
     empty = target.limit(0).drop(*keys)
     for spec in touched_specs:
         if tuple(spec[k] for k in keys) not in present:
             empty.coalesce(1).write.mode("overwrite").parquet(_partition_dir(path, spec))
-    return int(obs.get["rows"])
+    return written
 
 
 def rewrite_table(spark: SparkSession, path: str, content: DataFrame) -> None:

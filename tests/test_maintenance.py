@@ -63,3 +63,29 @@ def test_window_needs_both_bounds():
         window_predicate("fecha", None, "2023-01-01")
     with pytest.raises(ValueError):
         window_predicate("fecha", "2023-01-01", "")
+
+
+def test_replace_where_laws(spark, tmp_path):
+    from quipu.operators.tables import read_back, replace_where
+
+    path = str(tmp_path / "t")
+    rows = [("EC", 1, "a"), ("EC", 2, "b"), ("PE", 1, "c"), ("PE", None, "d")]
+    df = spark.createDataFrame(rows, "s string, m int, v string")
+    df.write.partitionBy("s").parquet(path)
+    pred = (F.col("s") == "EC") & (F.col("m") == 1)
+
+    def table():
+        return sorted((tuple(r) for r in read_back(spark, path, df.schema).select("s", "m", "v").collect()),
+                      key=str)
+
+    new = spark.createDataFrame([("EC", 1, "x")], df.schema)
+    replace_where(spark, path, new, pred, ["s"])
+    replace_where(spark, path, new, pred, ["s"])
+    assert table() == sorted([("EC", 1, "x"), ("EC", 2, "b"), ("PE", 1, "c"), ("PE", None, "d")],
+                             key=str)
+    with pytest.raises(ValueError):
+        replace_where(spark, path, spark.createDataFrame([("PE", 1, "y")], df.schema), pred, ["s"])
+    # An empty input clears the window and keeps every other row.
+    replace_where(spark, path, spark.createDataFrame([], df.schema), F.col("s") == "EC", ["s"])
+    assert [r for r in table() if r[0] == "EC"] == []
+    assert len(table()) == 2
