@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -123,19 +123,19 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     the target.  Only partitions that hold matching rows or receive new rows
     are rewritten; a touched partition left without rows is written empty.
     Rows where the predicate is null are kept (they do not match).  Returns
-    the number of new rows, observed while staging them.
+    the number of new rows written.
     """
     target = read_back(spark, path, schema or new.schema)
     keys = list(partition_by)
-    obs = Observation()
     stage_new = new_location(spark, "stage-new")
-    staged_writer = new.select(target.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+    staged_writer = new.select(target.columns)
     if keys:
         staged_writer.hint("rebalance", *keys).write.partitionBy(*keys).parquet(stage_new)
     else:
         staged_writer.write.parquet(stage_new)
-    written = int(obs.get["rows"])
     new_rows = read_back(spark, stage_new, target.schema)
+    # Counting the staged copy reads Parquet footers only.
+    written = new_rows.count()
     if new_rows.where(~_matches(predicate)).limit(1).count():
         raise ValueError("new rows fall outside the replacement predicate")
 
