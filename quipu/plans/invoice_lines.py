@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from quipu.functions.dates import decode_date, decode_inverted_date, decode_time
-from quipu.functions.numeric import safe_ratio
 from quipu.functions.text import drop_last_char, empty_to_null, first_char_code
 from quipu.operators.relational import recode
 from quipu.plans.common import lines_with_headers, with_line_costs
