@@ -197,3 +197,95 @@ d AS (SELECT cod_centro AS werks, make_date(anio, mes, 1) AS mes, avg(CAST(coale
 SELECT n.werks, n.mes, n.net, d.area, CASE WHEN d.area = 0 THEN NULL ELSE CAST(n.net AS DOUBLE) / d.area END AS net_per_m2
 FROM n JOIN d ON d.werks = n.werks AND d.mes = n.mes
 """
+
+
+# --------------------------------------------------------------------------
+# Extract latency and brand margin
+
+# (table, business date column, arrival time column) of each growing extract.
+ARRIVALS = [
+    ("sales_orders", "erdat", "extracted_at"),
+    ("billing_docs", "fkdat", "extracted_at"),
+    ("goods_moves", "budat", "extracted_at"),
+    ("gateway_payments", "created", "ingested_at"),
+]
+
+
+def late_arrivals_monthly(spark: SparkSession, base: str, late_after_days: int = 7) -> DataFrame:
+    """Per extract and business month: rows, rows that arrived more than
+    ``late_after_days`` after their business date, and the longest delay.
+    It tells how many trailing days a reload must cover to catch late rows.
+    """
+    frames = []
+    for name, date_col, arrival in ARRIVALS:
+        t = read_raw(spark, base, name)
+        day = F.to_date(date_col) if name == "gateway_payments" else decode_date(date_col)
+        frames.append(t.select(F.lit(name).alias("table_name"), day.alias("__day"),
+                               F.datediff(F.to_date(arrival), day).alias("__delay")))
+    x = frames[0]
+    for f in frames[1:]:
+        x = x.unionByName(f)
+    x = x.where(F.col("__day").isNotNull())
+    return x.groupBy("table_name", F.trunc("__day", "month").alias("mes")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("__delay") > late_after_days, F.lit(1))).alias("late_rows"),
+        F.max("__delay").alias("max_delay_days"))
+
+
+LATE_ARRIVALS_MONTHLY_SQL = """
+WITH x AS (
+  SELECT 'sales_orders' AS table_name, try_strptime(erdat, '%Y%m%d')::DATE AS d, CAST(extracted_at AS DATE) AS a FROM sales_orders
+  UNION ALL SELECT 'billing_docs', try_strptime(fkdat, '%Y%m%d')::DATE, CAST(extracted_at AS DATE) FROM billing_docs
+  UNION ALL SELECT 'goods_moves', try_strptime(budat, '%Y%m%d')::DATE, CAST(extracted_at AS DATE) FROM goods_moves
+  UNION ALL SELECT 'gateway_payments', CAST(created AS DATE), CAST(ingested_at AS DATE) FROM gateway_payments)
+SELECT table_name, date_trunc('month', d)::DATE AS mes, count(*) AS rows,
+  count(*) FILTER (WHERE date_diff('day', d, a) > 7) AS late_rows, CAST(max(date_diff('day', d, a)) AS INTEGER) AS max_delay_days
+FROM x WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+
+def margin_by_brand_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Signed net sales, cost and margin per country, brand and billing month
+    (brand null for products missing from the master)."""
+    from quipu.plans.invoice_lines import signed_net_and_cost
+
+    lines = signed_net_and_cost(spark, base)
+    items = read_raw(spark, base, "billing_items").where(F.col("mandt") == LIVE_CLIENT) \
+        .select("vbeln", "posnr", "matnr").dropDuplicates(["vbeln", "posnr"])
+    brands = read_raw(spark, base, "materials").select("matnr", "brand")
+    x = lines.join(items, ["vbeln", "posnr"]).join(brands, "matnr", "left")
+    agg = x.groupBy("land1", "brand", "mes").agg(
+        F.sum("net").cast(MONEY).alias("net"), F.sum("cost").cast(MONEY).alias("cost"))
+    return agg.withColumn("margin", (F.col("net") - F.col("cost")).cast(MONEY))
+
+
+MARGIN_BY_BRAND_MONTHLY_SQL = """
+WITH l AS (SELECT DISTINCT * FROM billing_items WHERE mandt = '300'),
+h AS (SELECT * FROM billing_docs WHERE mandt = '300' AND fkdat <> '00000000'),
+c AS (SELECT knumv, kposn, sum(CASE WHEN kschl = 'VPRS' THEN kwert END) AS vprs
+      FROM pricing_conds WHERE mandt = '300' GROUP BY knumv, kposn),
+r AS (SELECT DISTINCT country, fkart, ind_value, doc_kind FROM sign_rules),
+x AS (
+  SELECT h.land1, h.fkart, l.matnr, date_trunc('month', try_strptime(h.fkdat, '%Y%m%d'))::DATE AS mes,
+         l.netwr, coalesce(c.vprs, 0) AS cost, r.ind_value, r.doc_kind, r.country IS NOT NULL AS has_rule
+  FROM l JOIN h ON l.vbeln = h.vbeln AND l.mandt = h.mandt
+  LEFT JOIN c ON c.knumv = h.knumv AND c.kposn = l.posnr
+  LEFT JOIN r ON r.country = h.land1 AND r.fkart = h.fkart),
+s AS (
+  SELECT mes, land1, matnr,
+    coalesce(CASE
+      WHEN land1 = 'EC' AND fkart = 'ZTKF' THEN netwr
+      WHEN land1 = 'EC' THEN CASE WHEN ind_value = 0 THEN 0 WHEN ind_value < 0 THEN -abs(netwr) ELSE abs(netwr) END
+      WHEN land1 IN ('PE', 'BO') AND NOT has_rule THEN netwr
+      WHEN land1 IN ('PE', 'BO') THEN CASE WHEN netwr < 0 AND ind_value < 0 AND coalesce(doc_kind, '') <> 'N' THEN netwr ELSE netwr * ind_value END
+    END, 0) AS net,
+    coalesce(CASE
+      WHEN land1 = 'EC' THEN CASE WHEN ind_value = 0 THEN 0 WHEN ind_value < 0 THEN -abs(cost) ELSE abs(cost) END
+      WHEN land1 IN ('PE', 'BO') AND NOT has_rule THEN cost
+      WHEN land1 IN ('PE', 'BO') THEN cost * ind_value
+    END, 0) AS cost
+  FROM x)
+SELECT s.land1, m.brand, s.mes, CAST(sum(net) AS DECIMAL(38,2)) AS net, CAST(sum(cost) AS DECIMAL(38,2)) AS cost,
+  CAST(sum(net) - sum(cost) AS DECIMAL(38,2)) AS margin
+FROM s LEFT JOIN materials m ON m.matnr = s.matnr GROUP BY s.land1, m.brand, s.mes
+"""

@@ -23,3 +23,11 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, base, query, sql):
     assert_same(query(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("query,sql", [
+    (rep.late_arrivals_monthly, rep.LATE_ARRIVALS_MONTHLY_SQL),
+    (rep.margin_by_brand_monthly, rep.MARGIN_BY_BRAND_MONTHLY_SQL),
+], ids=["late_arrivals", "brand_margin"])
+def test_added_reports(spark, base, query, sql):
+    assert_same(query(spark, base), duck(base), sql)
