@@ -135,3 +135,19 @@ def recode(rules: Sequence[tuple[Column, Column | object]], default: Column | ob
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     default = default if isinstance(default, Column) else F.lit(default)
     return default if expr is None else expr.otherwise(default)
+
+
+def stitch_history(current: DataFrame, legacy: DataFrame, key_maps: Sequence[tuple[DataFrame, str]],
+                   date_col: str, cutover: object) -> DataFrame:
+    """Append legacy history, mapped from surrogate to natural keys, before
+    a cutover date.
+
+    Each key map is ``(map_frame, surrogate_column)``: the map has the
+    surrogate column plus the natural columns it stands for, one row per
+    surrogate.  Legacy rows on or after the cutover are dropped (the current
+    table holds them); current rows are kept as they are.
+    """
+    mapped = legacy.where(F.col(date_col) < F.lit(cutover))
+    for key_map, surrogate in key_maps:
+        mapped = mapped.join(key_map, surrogate, "left").drop(surrogate)
+    return stack(current, mapped.select([c for c in current.columns if c in mapped.columns]))
