@@ -59,6 +59,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if current:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
         return current
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -72,3 +74,11 @@ def work_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, not-yet-existing path under the work folder."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from that
+    copy: later branches read it instead of recomputing its plan, and a lost
+    executor costs a re-read, not a recomputation of the lineage."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
