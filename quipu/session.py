@@ -77,8 +77,11 @@ def new_location(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from that
-    copy: later branches read it instead of recomputing its plan, and a lost
-    executor costs a re-read, not a recomputation of the lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared work folder and
+    continue from that copy: later branches read it (with column pruning)
+    instead of recomputing its plan, and a lost executor costs a re-read,
+    not a recomputation of the lineage."""
+    spark = df.sparkSession
+    path = new_location(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
