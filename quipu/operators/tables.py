@@ -124,23 +124,28 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     else:
         staged_writer.write.parquet(stage_new)
     new_rows = read_back(spark, stage_new, target.schema)
-    # Counting the staged copy reads Parquet footers only.
-    written = new_rows.count()
-    if new_rows.where(~_matches(predicate)).limit(1).count():
+    # One pass over the staged copy gives the row count, the rows outside the
+    # predicate and the partitions it fills.
+    stats = new_rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.count(F.when(~_matches(predicate), F.lit(1))).alias("__outside")).collect()
+    if any(r["__outside"] for r in stats):
         raise ValueError("new rows fall outside the replacement predicate")
+    written = sum(r["__rows"] for r in stats)
 
     if not keys:
         rewrite_table(spark, path, target.where(~_matches(predicate)).unionByName(new_rows))
         return written
 
-    new_parts = new_rows.select(keys).distinct()
-    old_parts = target.where(_matches(predicate)).select(keys).distinct()
-    touched = old_parts.unionByName(new_parts).distinct()
-    touched_specs = [r.asDict() for r in touched.collect()]
+    new_specs = {tuple(r[k] for k in keys) for r in stats}
+    old_specs = {tuple(r) for r in target.where(_matches(predicate)).select(keys).distinct().collect()}
+    touched_specs = sorted(new_specs | old_specs, key=str)
     if not touched_specs:
         return 0
+    key_schema = StructType([target.schema[k] for k in keys])
+    touched = spark.createDataFrame(touched_specs, key_schema)
     kept = _partition_filter(target.where(~_matches(predicate)), keys, touched)
-    content = new_rows
+    content, present = new_rows, new_specs
     if kept.limit(1).count():
         # Existing rows stay in some touched partition: stage the full new
         # content of those partitions before overwriting them.
@@ -148,13 +153,14 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
         (kept.unionByName(new_rows).hint("rebalance", *keys)
          .write.partitionBy(*keys).parquet(stage_all))
         content = read_back(spark, stage_all, target.schema)
-    present = {tuple(r) for r in content.select(keys).distinct().collect()}
+        present = {tuple(r) for r in content.select(keys).distinct().collect()}
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
     empty = target.limit(0).drop(*keys)
     for spec in touched_specs:
-        if tuple(spec[k] for k in keys) not in present:
-            empty.coalesce(1).write.mode("overwrite").parquet(_partition_dir(path, spec))
+        if spec not in present:
+            empty.coalesce(1).write.mode("overwrite").parquet(
+                _partition_dir(path, dict(zip(keys, spec))))
     return written
 
 
