@@ -20,7 +20,7 @@ from quipu.operators.tables import (
 )
 from quipu.plans.dimensions import best_prices
 from quipu.session import new_location
-from quipu.sources.raw import live_lines, read_raw
+from quipu.sources.raw import distinct_lines, read_raw
 from quipu.sources.schemas import RAW_SCHEMAS
 
 
@@ -44,7 +44,8 @@ FROM billing_items
 def merge_update_prices(spark: SparkSession, base: str) -> DataFrame:
     """Line price from the moving-average price of its product and plant
     (matched-only merge; a key with several prices fails the job)."""
-    target = live_lines(spark, base).select("vbeln", "posnr", "matnr", "werks", "fkimg") \
+    target = distinct_lines(read_raw(spark, base, "billing_items")) \
+        .select("vbeln", "posnr", "matnr", "werks", "fkimg") \
         .withColumn("precio", F.lit(None).cast(DecimalType(29, 5)))
     source = best_prices(read_raw(spark, base, "material_prices"))
     merged = merge_update(target, source, [("matnr", "matnr"), ("werks", "bwkey")],
@@ -53,7 +54,7 @@ def merge_update_prices(spark: SparkSession, base: str) -> DataFrame:
 
 
 MERGE_UPDATE_PRICES_SQL = """
-WITH l AS (SELECT DISTINCT * FROM billing_items WHERE mandt = '300'),
+WITH l AS (SELECT DISTINCT * FROM billing_items),
 p AS (SELECT matnr, bwkey, coalesce(max(CASE WHEN verpr <> 0 THEN verpr END), 0) AS verpr FROM material_prices GROUP BY ALL)
 SELECT l.vbeln, l.posnr, l.matnr, l.werks, CAST(l.fkimg * p.verpr AS DECIMAL(29,5)) AS precio
 FROM l LEFT JOIN p ON p.matnr = l.matnr AND p.bwkey = l.werks

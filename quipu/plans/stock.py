@@ -171,8 +171,9 @@ def monthly_unit_cost(position: DataFrame, plant: str = "WC03", location: str =
     # decimals (wide decimal operands would leave only six).
     cost = F.try_divide(F.col("value_end").cast(DecimalType(28, 2)),
                         F.col("qty_end").cast(DecimalType(28, 3)))
-    p = p.where(F.col("qty_end") != 0).withColumn("cost", F.round(cost, 7).cast(DecimalType(28, 7)))
-    p = p.where(F.col("cost") != 0).withColumn("mes", F.trunc("fecha", "month"))
+    p = p.where((F.col("qty_end") != 0) & (F.col("value_end") != 0)) \
+        .withColumn("cost", F.round(cost, 7).cast(DecimalType(28, 7))) \
+        .withColumn("mes", F.trunc("fecha", "month"))
     best = top_one(p, ["matnr", "mes"], [F.col("fecha").desc()])
     return best.select("matnr", "mes", "fecha", "cost")
 
@@ -192,8 +193,8 @@ STOCK_UNIT_COST_MONTHLY_SQL = f"""
 WITH p AS ({DAILY_STOCK_POSITION_SQL}),
 c AS (SELECT matnr, date_trunc('month', fecha)::DATE AS mes, fecha,
         {_exact_div7('value_end', 'qty_end')} AS cost_e7
-      FROM p WHERE werks = 'WC03' AND lgort = 'PR01' AND qty_end <> 0),
-k AS (SELECT * FROM c WHERE cost_e7 <> 0)
+      FROM p WHERE werks = 'WC03' AND lgort = 'PR01' AND qty_end <> 0 AND value_end <> 0),
+k AS (SELECT * FROM c)
 SELECT matnr, mes, max(fecha) AS fecha, CAST(arg_max(cost_e7, fecha) AS DECIMAL(38,0)) / 10000000 AS cost
 FROM k GROUP BY matnr, mes
 """
