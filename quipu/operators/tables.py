@@ -91,6 +91,26 @@ def _matches(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
+# Rows one write task should receive; bounds task size whatever the data.
+ROWS_PER_WRITE_TASK = 2_000_000
+
+
+def spread_for_write(df: DataFrame, keys: Sequence[str], rows: int, partitions: int) -> DataFrame:
+    """Distribute rows for a partitioned write of known size.
+
+    Rows are hashed on the partition columns plus a salt, so each partition
+    folder is written by ``ceil(tasks / partitions)`` tasks: a large
+    partition value is split across tasks, while small data with many
+    partition values still gets one file per folder and all the session's
+    shuffle parallelism.
+    """
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle, -(-rows // ROWS_PER_WRITE_TASK))
+    salts = max(1, -(-tasks // max(partitions, 1)))
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(salts))
+    return df.repartition(tasks, *[F.col(k) for k in keys], salt)
+
+
 def _partition_filter(target: DataFrame, keys: Sequence[str], specs: DataFrame) -> DataFrame:
     """Rows of ``target`` whose partition values appear in ``specs`` (a semi
     join on null-safe equality against one row per partition, which Spark
@@ -117,12 +137,10 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     """
     target = read_back(spark, path, schema or new.schema)
     keys = list(partition_by)
+    # The staged copy is unpartitioned: its files follow the shape of the
+    # computation, not the number of target partitions.
     stage_new = new_location(spark, "stage-new")
-    staged_writer = new.select(target.columns)
-    if keys:
-        staged_writer.hint("rebalance", *keys).write.partitionBy(*keys).parquet(stage_new)
-    else:
-        staged_writer.write.parquet(stage_new)
+    new.select(target.columns).write.parquet(stage_new)
     new_rows = read_back(spark, stage_new, target.schema)
     # One pass over the staged copy gives the row count, the rows outside the
     # predicate and the partitions it fills.
@@ -145,17 +163,18 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     key_schema = StructType([target.schema[k] for k in keys])
     touched = spark.createDataFrame(touched_specs, key_schema)
     kept = _partition_filter(target.where(~_matches(predicate)), keys, touched)
-    content, present = new_rows, new_specs
-    if kept.limit(1).count():
+    content, present, rows = new_rows, new_specs, written
+    kept_rows = kept.count()
+    if kept_rows:
         # Existing rows stay in some touched partition: stage the full new
         # content of those partitions before overwriting them.
         stage_all = new_location(spark, "stage")
-        (kept.unionByName(new_rows).hint("rebalance", *keys)
-         .write.partitionBy(*keys).parquet(stage_all))
+        kept.unionByName(new_rows).write.parquet(stage_all)
         content = read_back(spark, stage_all, target.schema)
         present = {tuple(r) for r in content.select(keys).distinct().collect()}
-    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
+        rows += kept_rows
+    (spread_for_write(content, keys, rows, len(present)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
     empty = target.limit(0).drop(*keys)
     for spec in touched_specs:
         if spec not in present:
