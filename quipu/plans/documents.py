@@ -11,6 +11,7 @@ from quipu.functions.dates import decode_date, decode_time
 from quipu.operators.relational import stack, top_one
 from quipu.operators.tables import ensure_table, read_back, replace_where
 from quipu.plans.sales_fact import WEB_COST_PLANT
+from quipu.rules.fulfilment import fulfilment_milestones
 from quipu.session import new_location
 from quipu.sources.raw import LIVE_CLIENT, distinct_lines, read_raw
 
@@ -58,12 +59,16 @@ def _conform_documents(x: DataFrame, slice_value: str, loaded_at: dt.datetime) -
 
 def document_lines(spark: SparkSession, base: str, country: str = "EC",
                    start: dt.date | None = None, end: dt.date | None = None,
-                   loaded_at: dt.datetime | None = None) -> DataFrame:
+                   loaded_at: dt.datetime | None = None,
+                   fulfilment_events: DataFrame | None = None) -> DataFrame:
     """Order lines stacked on invoice lines, one row per document and line.
 
     Order lines are the order positions that invoice lines reference
     (orders without any line are dropped); orders are windowed on their
     creation date, invoices on their billing date, when a window is given.
+    With ``fulfilment_events`` (see
+    :func:`quipu.rules.fulfilment.fulfilment_milestones`) the order lines
+    carry their picking, packing, transit and delivery milestones.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     items = distinct_lines(read_raw(spark, base, "billing_items").where(F.col("mandt") == LIVE_CLIENT))
@@ -72,7 +77,7 @@ def document_lines(spark: SparkSession, base: str, country: str = "EC",
     orders = read_raw(spark, base, "sales_orders").where(
         (F.col("mandt") == LIVE_CLIENT) & (F.col("land1") == country))
 
-    order_positions = items.where(F.col("aubel").isNotNull() & (F.col("aubel") != "")).groupBy(
+    order_positions = items.where((F.col("aubel") != "") & (F.col("aupos") != "")).groupBy(
         F.col("aubel").alias("vbeln"), F.col("aupos").alias("posnr")).agg(F.max("matnr").alias("matnr"))
     order_lines = orders.join(order_positions, "vbeln").select(
         F.col("vbeln").alias("numeroDocumento"), F.col("posnr").alias("posicionDocumento"),
@@ -92,6 +97,13 @@ def document_lines(spark: SparkSession, base: str, country: str = "EC",
         F.when(F.col("aubel") != "", F.col("aubel")).alias("vtaRefDocPedido"),
         F.when(F.col("aupos") != "", F.col("aupos")).alias("vtaRefPosPedido"),
         F.lit(INVOICE_SOURCE).alias("fuenteDocumento"), "matnr")
+    if fulfilment_events is not None:
+        milestones = fulfilment_milestones(
+            order_lines.select(F.col("numeroDocumento").alias("vbeln"),
+                               F.col("posicionDocumento").alias("posnr")), fulfilment_events)
+        order_lines = order_lines.join(
+            milestones.withColumnsRenamed({"vbeln": "numeroDocumento", "posnr": "posicionDocumento"}),
+            ["numeroDocumento", "posicionDocumento"], "left")
     if start is not None and end is not None:
         order_lines = order_lines.where(F.col("fechaCreacion").between(F.lit(start), F.lit(end)))
         invoice_lines = invoice_lines.where(F.col("fechaFacturacion").between(F.lit(start), F.lit(end)))

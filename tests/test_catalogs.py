@@ -27,7 +27,7 @@ def test_document_catalog_counts(spark, base):
         SELECT count(*) FROM (SELECT DISTINCT vbeln, posnr FROM billing_items WHERE mandt = '300') l
         JOIN billing_docs h ON h.vbeln = l.vbeln AND h.mandt = '300' AND h.land1 = 'EC'""").fetchall()[0][0]
     orders = con.sql("""
-        SELECT count(*) FROM (SELECT DISTINCT aubel, aupos FROM billing_items WHERE mandt = '300' AND aubel <> '') p
+        SELECT count(*) FROM (SELECT DISTINCT aubel, aupos FROM billing_items WHERE mandt = '300' AND aubel <> '' AND aupos <> '') p
         JOIN sales_orders o ON o.vbeln = p.aubel AND o.mandt = '300' AND o.land1 = 'EC'""").fetchall()[0][0]
     assert cat.where(F.col("fuenteDocumento") == "FACTURA").count() == invoices
     assert cat.where(F.col("fuenteDocumento") == "PEDIDO").count() == orders
