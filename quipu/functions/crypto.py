@@ -53,3 +53,12 @@ def decrypt_binary_columns(df: DataFrame, key: str | bytes) -> DataFrame:
     if not targets:
         return df
     return df.withColumns({c: decrypt(c, key) for c in targets})
+
+
+def on_plaintext(c: Column | str, key: str | bytes, fn, reencrypt: bool = True) -> Column:
+    """Apply ``fn`` (a Column -> Column function, such as a cleaning
+    expression) to the decrypted value; re-encrypt the result unless
+    ``reencrypt`` is false.  Aggregates work the same way:
+    ``encrypt(F.max(decrypt(c, key)), key)``."""
+    out = fn(decrypt(c, key))
+    return encrypt(out, key) if reencrypt else out

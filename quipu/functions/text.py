@@ -62,3 +62,12 @@ def composite_key(*cols: Column | str, null_as: str | None = None) -> Column:
     if null_as is not None:
         parts = [F.coalesce(p, F.lit(null_as)) for p in parts]
     return F.concat(*parts)
+
+
+def clean_text(c: Column | str, remove: Iterable[str] = ()) -> Column:
+    """Upper-case and trim, removing literal fragments (such as a
+    "PROVINCIA DE " prefix) before trimming."""
+    out = F.upper(_col(c))
+    for fragment in remove:
+        out = F.replace(out, F.lit(fragment.upper()), F.lit(""))
+    return F.trim(out)

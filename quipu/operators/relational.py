@@ -151,3 +151,48 @@ def stitch_history(current: DataFrame, legacy: DataFrame, key_maps: Sequence[tup
     for key_map, surrogate in key_maps:
         mapped = mapped.join(key_map, surrogate, "left").drop(surrogate)
     return stack(current, mapped.select([c for c in current.columns if c in mapped.columns]))
+
+
+def suppress(df: DataFrame, cond: Column, cols: Iterable[str]) -> DataFrame:
+    """Null the chosen columns where ``cond`` holds (one-time accounts,
+    listed orders); a null condition keeps the values."""
+    hit = F.coalesce(cond, F.lit(False))
+    return df.withColumns({c: F.when(hit, F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c))
+                           for c in cols})
+
+
+def stamp(df: DataFrame, slice_value: str, system: str, loaded_at: object) -> DataFrame:
+    """Add the three lineage columns: source slice, source system and load
+    time (one value per run, passed in by the caller)."""
+    return df.withColumns({"etlSourceDatabase": F.lit(slice_value),
+                           "etlSourceSystem": F.lit(system),
+                           "etlTimestamp": F.lit(loaded_at).cast("timestamp_ntz")})
+
+
+def join_hierarchy(levels: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Inner join chain from the top level down; members without a parent
+    are dropped.  Each entry is ``(level, keys shared with the levels
+    above)``; the first entry's keys are ignored."""
+    out = levels[0][0]
+    for level, keys in levels[1:]:
+        out = out.join(level, list(keys), "inner")
+    return out
+
+
+def join_residual(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
+                  residual: Column, how: str = "left") -> DataFrame:
+    """Equi-join on ``keys`` (left, right column pairs) plus a condition that
+    reads both sides.  The equality keys keep it a hash or sort-merge join;
+    the residual is evaluated on matching pairs only."""
+    cond = residual
+    for lk, rk in keys:
+        cond = (left[lk] == right[rk]) & cond
+    return left.join(right, cond, how)
+
+
+def attach_constant(df: DataFrame, dim: DataFrame, predicate: Column) -> DataFrame:
+    """Attach the single dimension row selected by ``predicate`` to every
+    row (a keyless left join).  At most one row is kept, so the broadcast
+    side has a proven size."""
+    one = dim.where(predicate).limit(1)
+    return df.join(F.broadcast(one), how="left")

@@ -136,3 +136,40 @@ def test_row_level_updates(spark):
     assert df.select(rel.recode([(F.col("q") == 0, "zero")], "other").alias("r")) \
         .collect()[1].r == "other"
     assert df.select(rel.first_present("w", F.lit("x")).alias("f")).collect()[2].f == "x"
+
+
+def test_small_operators(spark):
+    from quipu.functions.crypto import encrypt, on_plaintext
+    from quipu.functions.text import clean_text
+    from quipu.rules.costs import web_cost_sources
+
+    df = spark.createDataFrame([("9999999999", "x", "provincia de Pichincha "), ("1", "y", None)],
+                               "kunag string, v string, p string")
+    s = rel.suppress(df, F.col("kunag") == "9999999999", ["v"]).collect()
+    assert s[0].v is None and s[1].v == "y"
+    st = rel.stamp(df, "EC", "SAP", dt.datetime(2024, 1, 1)).collect()[0]
+    assert (st.etlSourceDatabase, st.etlSourceSystem) == ("EC", "SAP")
+    assert df.select(clean_text("p", ["PROVINCIA DE "]).alias("c")).collect()[0].c == "PICHINCHA"
+    key = "0123456789abcdef"  # made up for this test
+    enc = df.select(encrypt("v", key).alias("e"))
+    again = enc.select(on_plaintext("e", key, F.upper, reencrypt=False).alias("u")).collect()
+    assert [r.u for r in again] == ["X", "Y"]
+
+    country = spark.createDataFrame([("EC", 1), ("PE", 2)], "c string, n int")
+    prov = spark.createDataFrame([("EC", "P1"), ("XX", "P9")], "c string, prov string")
+    city = spark.createDataFrame([("P1", "C1"), ("P9", "C9")], "prov string, city string")
+    h = rel.join_hierarchy([(country, []), (prov, ["c"]), (city, ["prov"])]).collect()
+    assert [(r.c, r.prov, r.city) for r in h] == [("EC", "P1", "C1")]
+
+    left = spark.createDataFrame([("a", 5), ("b", 1)], "k string, x int")
+    right = spark.createDataFrame([("a", 3), ("b", 3)], "k2 string, y int")
+    r = rel.join_residual(left, right, [("k", "k2")], left["x"] > right["y"]).collect()
+    assert sorted((row.k, row.y) for row in r) == [("a", 3), ("b", None)]
+
+    one = rel.attach_constant(left, country, F.col("c") == "EC").collect()
+    assert [row.n for row in one] == [1, 1]
+
+    cur = spark.createDataFrame([("m1", "EC", D("2")), ("m1", "EC", D("3"))], "matnr string, land1 string, cost decimal(10,2)")
+    hist = spark.createDataFrame([("m1", "EC", D("9")), ("m2", "EC", D("4"))], "matnr string, land1 string, cost decimal(10,2)")
+    got = {row.matnr: row.cost for row in web_cost_sources(cur, hist).collect()}
+    assert got == {"m1": D("3"), "m2": D("4")}
