@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipu.functions.dates import decode_date
 from quipu.rules.conditions import line_condition_totals
 from quipu.sources.raw import LIVE_CLIENT, live_headers, live_lines, read_raw, scope_to_client
 
@@ -35,6 +34,3 @@ def with_line_costs(spark: SparkSession, base: str, lines: DataFrame,
     totals = line_condition_totals(conds, live_headers(spark, base, client))
     return lines.join(totals, ["mandt", "vbeln", "posnr"], "left")
 
-
-def billing_date(col: str = "fkdat") -> F.Column:
-    return decode_date(col)

@@ -173,3 +173,22 @@ def test_small_operators(spark):
     hist = spark.createDataFrame([("m1", "EC", D("9")), ("m2", "EC", D("4"))], "matnr string, land1 string, cost decimal(10,2)")
     got = {row.matnr: row.cost for row in web_cost_sources(cur, hist).collect()}
     assert got == {"m1": D("3"), "m2": D("4")}
+
+
+def test_enrich_keeps_the_fact_rows(spark):
+    fact = spark.createDataFrame([("m1", 1), ("m2", 2), (None, 3)], "matnr string, q int")
+    dim = spark.createDataFrame([("m1", "A")], "matnr string, brand string")
+    out = rel.enrich(fact, [(dim, ["matnr"])])
+    assert out.count() == 3
+    assert sorted(str(r.brand) for r in out.collect()) == ["A", "None", "None"]
+
+
+def test_command_line_runner(tmp_path):
+    import os
+
+    from quipu.__main__ import main
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "out")
+    main(["plans.reports.web_vs_store_sales", base, "--out", out, "--master", "local[2]"])
+    assert os.path.isdir(out)
