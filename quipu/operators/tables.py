@@ -74,7 +74,9 @@ def replace_partition(df: DataFrame, path: str, spec: Mapping[str, object]) -> N
 
     Other partitions are untouched; an empty ``df`` leaves the partition
     empty.  Rows whose partition columns disagree with ``spec`` fail the job
-    before anything is written into the partition.
+    before anything is written into the partition.  ``df`` must not read the
+    partition it replaces (Spark refuses to overwrite a path it reads);
+    :func:`replace_where` stages its input and has no such limit.
     """
     check = None
     for column, value in spec.items():
