@@ -289,3 +289,45 @@ SELECT s.land1, m.brand, s.mes, CAST(sum(net) AS DECIMAL(38,2)) AS net, CAST(sum
   CAST(sum(net) - sum(cost) AS DECIMAL(38,2)) AS margin
 FROM s LEFT JOIN materials m ON m.matnr = s.matnr GROUP BY s.land1, m.brand, s.mes
 """
+
+
+def stock_cover_days(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Days of stock cover per product and plant: the current stock quantity
+    (all live movements) divided by the average daily quantity sold over the
+    last ``days`` days up to the latest billing date, returns excluded.
+    Products with stock but no recent sales get a null cover.
+
+    Both sides are aggregated to (product, plant) before they meet; the
+    latest billing date is a single-row aggregate.
+    """
+    from quipu.functions.numeric import signed_by_flag
+    from quipu.plans.stock import live_moves
+
+    stock = live_moves(spark, base).groupBy("matnr", "werks").agg(
+        F.sum(signed_by_flag("menge", "shkzg")).cast(DecimalType(38, 3)).alias("qty"))
+    lines = lines_with_headers(spark, base, ["fkart", "fkdat"]) \
+        .where(~F.col("fkart").isin(list(ALL_RETURN_TYPES))).withColumn("fecha", decode_date("fkdat"))
+    last = lines.agg(F.max("fecha").alias("__last"))
+    recent = lines.join(F.broadcast(last), how="inner").where(
+        (F.col("fecha") > F.date_sub(F.col("__last"), days)) & (F.col("fecha") <= F.col("__last")))
+    sold = recent.groupBy("matnr", "werks").agg(
+        (F.sum(F.abs(F.col("fkimg"))).cast("double") / F.lit(days)).alias("daily_sales"))
+    x = stock.join(sold, ["matnr", "werks"], "left")
+    return x.withColumn("cover_days", F.when(F.col("daily_sales") > 0,
+                                             F.col("qty").cast("double") / F.col("daily_sales")))
+
+
+STOCK_COVER_DAYS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM goods_moves WHERE mandt = '300' AND matnr <> ''),
+s AS (SELECT matnr, werks, CAST(sum(CASE WHEN shkzg = 'H' THEN -menge ELSE menge END) AS DECIMAL(38,3)) AS qty FROM m GROUP BY ALL),
+l AS (SELECT l.matnr, l.werks, l.fkimg, try_strptime(h.fkdat, '%Y%m%d')::DATE AS fecha
+      FROM (SELECT DISTINCT * FROM billing_items WHERE mandt = '300') l
+      JOIN billing_docs h ON h.vbeln = l.vbeln AND h.mandt = l.mandt
+      WHERE h.fkdat <> '00000000' AND h.fkart NOT IN ('ZTNE','ZTNC','ZTNCE','ZTNS','ZANB','ZNCE','ZANF','ZNCB')),
+t AS (SELECT max(fecha) AS last FROM l),
+r AS (SELECT matnr, werks, CAST(sum(abs(fkimg)) AS DOUBLE) / 30 AS daily_sales FROM l, t
+      WHERE fecha > last - INTERVAL 30 DAY AND fecha <= last GROUP BY ALL)
+SELECT s.matnr, s.werks, s.qty, r.daily_sales,
+  CASE WHEN r.daily_sales > 0 THEN CAST(s.qty AS DOUBLE) / r.daily_sales END AS cover_days
+FROM s LEFT JOIN r ON r.matnr = s.matnr AND r.werks = s.werks
+"""

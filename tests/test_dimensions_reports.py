@@ -31,3 +31,7 @@ def test_matches_sql(spark, base, query, sql):
 ], ids=["late_arrivals", "brand_margin"])
 def test_added_reports(spark, base, query, sql):
     assert_same(query(spark, base), duck(base), sql)
+
+
+def test_stock_cover_days(spark, base):
+    assert_same(rep.stock_cover_days(spark, base), duck(base), rep.STOCK_COVER_DAYS_SQL)
