@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from quipu.session import materialize
 SEQUENCE = 2048
 END_OF_TEXT = 0
 #: Different words whose token ids a task remembers.
-REMEMBERED = 1_000_000
-CHUNK_BYTES = 2 << 20
+REMEMBERED = 800_000
+CHUNK_BYTES = 1 << 20
 #: Rows of one length that are ranked together.
 RANKED_ROWS = 200_000
 
@@ -73,9 +74,9 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, ids, *(np.array(o, np.uint32) for o in others)])
         self.first, self.size = np.append(self.first, first), np.append(self.size, size)
 
-    def encode(self, column: pa.Array) -> list[np.ndarray]:
-        """Ids of every text, followed by the end of text; null counts as empty."""
-        out = []
+    def encode(self, column: pa.Array) -> Iterator[list[np.ndarray]]:
+        """Ids of every text, followed by the end of text, a run of texts at a
+        time; null counts as empty."""
         for _, data, bounds in arrays.text_chunks(column, CHUNK_BYTES):
             start = self._word_starts(data, bounds)
             end = np.append(start[1:], len(data))
@@ -90,8 +91,7 @@ class WordTokenizer:
             after = np.concatenate([[0], np.cumsum(count)])
             ids = self.ids[np.repeat(self.first[word] - after[:-1], count) + np.arange(after[-1])]
             cuts = after[np.searchsorted(start, bounds)]
-            out += [np.append(ids[a:b], np.uint32(END_OF_TEXT)) for a, b in zip(cuts[:-1], cuts[1:])]
-        return out
+            yield [np.append(ids[a:b], np.uint32(END_OF_TEXT)) for a, b in zip(cuts[:-1], cuts[1:])]
 
     @staticmethod
     def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -126,11 +126,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> Da
 
     @F.arrow_udf("array<binary>")
     def pieces(column: pa.Array) -> pa.Array:
-        out = []
-        for ids in _tokenizer(ranks.value).encode(column):
+        def cut(ids: np.ndarray) -> list[bytes]:
             cuts = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
-            out.append([ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])])
-        return pa.array(out, pa.list_(pa.binary()))
+            return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+
+        kind = pa.list_(pa.binary())
+        return pa.concat_arrays([pa.array([], kind), *(
+            pa.array(map(cut, texts), kind) for texts in _tokenizer(ranks.value).encode(column))])
 
     rest = [F.col(c) for c in docs.columns if c not in ("text", "piece", "start", "length", "ids")]
     encoded = docs.select(*rest, pieces(F.col("text")).alias("_pieces"))
