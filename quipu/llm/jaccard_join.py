@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.llm import arrays
@@ -31,6 +31,8 @@ SAMPLE_ROWS = 2000
 SAMPLE_CHARS = 20_000
 #: Rows up to which the ids of compared texts are broadcast.
 BROADCAST_ROWS = 500_000
+#: Comparisons with centres before the rest is compared in pairs.
+STAR_ROUNDS = 2
 
 _ONE = np.uint64(1)
 
@@ -195,15 +197,65 @@ def _similar(a: pa.Array, b: pa.Array, percent: int) -> list[bool]:
     return out
 
 
+def _bound(percent: int, n_a, n_b):
+    """(100 + percent) times the largest symmetric difference of similar sets."""
+    return (100 - percent) * (n_a + n_b)
+
+
+def _stars(shared: DataFrame, roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node with one centre: of the nodes that share a
+    signature with it, one of another component, preferring those with most
+    links, then those whose signatures are shared most."""
+    weight = (shared.join(shared.groupBy("signature").agg(F.count("*").alias("size")), "signature")
+              .groupBy("node").agg(F.sum("size").alias("weight")))
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    rank = F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "weight", "node", "root")
+    ranked = shared.join(weight.join(degree, "node", "left").join(roots, "node", "left")
+                         .withColumn("root", F.coalesce("root", "node")).select("node", "root", rank.alias("rank")), "node")
+    centre = ranked.groupBy("signature").agg(F.max("rank").alias("centre"))
+    return (ranked.join(centre, "signature").where("root != centre.root")
+            .groupBy("node").agg(F.max("centre")["node"].alias("b")).select(F.col("node").alias("a"), "b"))
+
+
+def _open_pairs(shared: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) that share a signature, lie in different components and
+    whose sketches allow for their similarity."""
+    placed = materialize(shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root")))
+    open_ = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    # Of two nodes, one was the other's centre.
+    left = placed.join(open_.where("low < high and n > 2").select("signature"), "signature")
+    left = left.join(nodes.select("node", "n_shingles", "sketch"), "node")
+    buckets = max(64, placed.count() // 20_000)
+
+    def compare(group: pa.Table) -> pa.Table:
+        signature, node, root, n = (group.column(c).to_numpy() for c in ("signature", "node", "root", "n_shingles"))
+        sketch = group.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+        order = np.argsort(signature, kind="stable")
+        cuts = np.append(np.unique(signature[order], return_index=True)[1], len(order))
+        found = [np.zeros((2, 0), np.int64)]
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            own = order[first:last]
+            for k in range(len(own) - 1):
+                a, b = own[k], own[k + 1:]
+                b = b[root[b] != root[a]]
+                apart = np.bitwise_count(sketch[b] ^ sketch[a]).sum(1, dtype=np.int64)
+                b = b[(100 + percent) * apart <= _bound(percent, n[a], n[b])]
+                found.append(np.stack([np.full(len(b), node[a]), node[b]]))
+        pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    grouped = left.groupBy(F.pmod("signature", F.lit(buckets)).alias("bucket"))
+    return grouped.applyInArrow(compare, "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose shingle sets are similar enough."""
     info = nodes.select("node", "n_shingles", "sketch")
     known = pairs.join(info.toDF("a", "n_a", "sketch_a"), "a").join(info.toDF("b", "n_b", "sketch_b"), "b")
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, v: s + v)
-    # The difference is at most (100 - percent) / (100 + percent) of both sizes.
     likely = materialize(known.where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
-        (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))).select("a", "b"))
-    used = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+        (100 + percent) * apart <= _bound(percent, F.col("n_a"), F.col("n_b")))).select("a", "b"))
+    used = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = materialize(nodes.join(used, "node").select("node", "text_hash"))
     texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
     texts = texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "text_hash")
@@ -227,10 +279,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     many documents have them; repeated rows each keep their row; other columns
     are not read.
 
-    All nodes that share a signature are first compared with the one of them
-    that shares most.  Only nodes still in different components after that
-    are compared in pairs, so a large group of near copies costs as many
-    comparisons as it has members.
+    Nodes that share a signature are first compared with a centre among them,
+    in rounds, as the links found show better centres.  Only nodes that are in
+    different components after that are compared in pairs, so a large group
+    of near copies costs about as many comparisons as it has members.
     """
     if percent < 75:
         raise ValueError("signatures are laid out for a similarity of 75 % or more")
@@ -240,29 +292,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     some = F.struct("text_hash", "sketch", "n_shingles")
     nodes = materialize(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min(some).alias("s"))
                         .select("node", "least_id", "s.*"))
-
-    size = shared.groupBy("signature").agg(F.count("*").alias("size"))
-    centrality = shared.join(size, "signature").groupBy("node").agg(F.sum("size").alias("weight"))
-    ranked = shared.join(centrality, "node")
-    centre = ranked.groupBy("signature").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
-    stars = (shared.join(centre, "signature").where("node != centre").groupBy("node", "centre").agg(F.count("*").alias("n"))
-             .groupBy("node").agg(F.max(F.struct("n", "centre"))["centre"].alias("centre")))
-    links = _verified(stars.select(F.col("node").alias("a"), F.col("centre").alias("b")), nodes, docs, percent)
-    roots = materialize(component_roots(links))
-
-    # Every pair that shares a signature and is not connected yet.
-    placed = materialize(shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root")))
-    open_ = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    left = placed.join(open_.select("signature"), "signature")
-    pairs = (left.select("signature", F.col("node").alias("a"), F.col("root").alias("root_a"))
-             .join(left.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b")), "signature")
-             .where("root_a < root_b").select("a", "b").distinct())
-    more = _verified(pairs, nodes, docs, percent)
-    if not more.isEmpty():
-        roots = materialize(component_roots(links.union(more)))
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    for _ in range(STAR_ROUNDS):
+        found = _verified(_stars(shared, roots, links), nodes, docs, percent)
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        roots = materialize(component_roots(links))
+    found = _verified(_open_pairs(shared, roots, nodes, percent), nodes, docs, percent)
+    if not found.isEmpty():
+        roots = materialize(component_roots(links.union(found)))
 
     rooted = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    ids = rooted.withColumn("component_id", F.min("least_id").over(Window.partitionBy("root"))).select("node", "component_id")
+    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    ids = rooted.join(least, "root").select("node", "component_id")
     return sets.join(ids, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
