@@ -46,7 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     """Tokenises the documents and packs them into sequences.  The vocabulary
     is the byte-level one in TOKENIZER_DIR."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack(materialize(packing.tokenize(docs.select("doc_id", "text"), ranks)))
+    return packing.pack(packing.store_pieces(packing.tokenize(docs.select("doc_id", "text"), ranks)))
 
 
 STAGES = [

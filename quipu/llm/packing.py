@@ -27,6 +27,8 @@ END_OF_TEXT = 0
 #: Different words whose token ids a task remembers.
 REMEMBERED = 800_000
 CHUNK_BYTES = 1 << 20
+#: Documents that are handed to Python at once.
+BATCH_ROWS = 1000
 #: Rows of one length that are ranked together.
 RANKED_ROWS = 200_000
 
@@ -212,6 +214,18 @@ def pack(pieces: DataFrame, keys: tuple[str, ...] = ("doc_id", "piece"), capacit
     return placed.select(*[c for c in pieces.columns if c != "_group"], "_place.*")
 
 
+def store_pieces(pieces: DataFrame) -> DataFrame:
+    """Writes tokenised pieces to the shared work folder and reads them back.
+    Token ids take more room than texts, so they pass Python in smaller batches."""
+    conf, key = pieces.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(key)
+    conf.set(key, str(min(int(before), BATCH_ROWS) if int(before) > 0 else BATCH_ROWS))
+    try:
+        return materialize(pieces)
+    finally:
+        conf.set(key, before)
+
+
 def packed_documents(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of every document stands, with a checksum of its ids.
 
@@ -220,4 +234,4 @@ def packed_documents(spark: SparkSession, base: str, tokenizer_file: str | None
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     pieces = tokenize(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(materialize(pieces), ("doc_id", "piece", "ids_crc32"))
+    return pack(store_pieces(pieces), ("doc_id", "piece", "ids_crc32"))
