@@ -113,7 +113,7 @@ def block_signatures(sets: np.ndarray, bounds: np.ndarray, frequent: arrays.Hash
 
 def _sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, and for texts with words: node (hash of the set),
-    sketch and text_hash."""
+    sketch and row_hash (of id and text)."""
     @F.arrow_udf("struct<n: long, node: long, sketch: array<long>>")
     def sketched(column: pa.Array) -> pa.Array:
         parts = []
@@ -124,10 +124,10 @@ def _sets(docs: DataFrame) -> DataFrame:
         rows = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketch.ravel()))
         return pa.StructArray.from_arrays([pa.array(n), pa.array(node), rows], ["n", "node", "sketch"])
 
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketched(F.col("text")).alias("s"))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), sketched(F.col("text")).alias("s"))
     some = F.col("s.n") > 0
     return rows.select("doc_id", F.col("s.n").alias("n_shingles"), F.when(some, F.col("s.node")).alias("node"),
-                       F.when(some, F.col("s.sketch")).alias("sketch"), "text_hash")
+                       F.when(some, F.col("s.sketch")).alias("sketch"), "row_hash")
 
 
 def _frequent_shingles(docs: DataFrame, rows: int) -> np.ndarray:
@@ -146,8 +146,9 @@ def _shared_signatures(docs: DataFrame) -> DataFrame:
     """Rows (signature, node) of the signatures that different sets share.
 
     Tasks send signatures as packed arrays, a bucket of their range at a time,
-    with copies of one set reduced to one.  The number of buckets grows with
-    the table, and a group holds 16 bytes for each signature in it.
+    with the bits that its bucket doesn't tell.  The number of buckets grows
+    with the table, and a group holds a few bytes for each signature in it.
+    Copies of one set count once.
     """
     rows = docs.count()
     buckets = max(64, rows // 1000)
@@ -160,25 +161,31 @@ def _shared_signatures(docs: DataFrame) -> DataFrame:
                 sets, own = shingle_sets(data, bounds)
                 signature, text = block_signatures(sets, own, frequent.value)
                 found.append(np.stack([signature, set_hashes(sets, own).view(np.uint64)[text]]))
-            pairs = np.concatenate(found, axis=1)
-            pairs = pairs[:, np.argsort(pairs[0])]
-            bucket = ((pairs[0] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+            signature, node = np.concatenate(found, axis=1)
+            order = np.argsort(signature)
+            signature, node = signature[order], node[order]
+            bucket = ((signature >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             used, first = np.unique(bucket, return_index=True)
-            cuts = np.append(first, len(bucket))
-            packed = [pairs[:, a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(packed, pa.binary())], ["bucket", "pairs"])
+            cuts = list(zip(first, np.append(first[1:], len(bucket))))
+            rest = signature.astype(np.uint32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used.astype(np.int64)), pa.array([rest[a:b].tobytes() for a, b in cuts], pa.binary()),
+                 pa.array([node[a:b].tobytes() for a, b in cuts], pa.binary())], ["bucket", "signatures", "nodes"])
 
     def collide(group: pa.Table) -> pa.Table:
-        pairs = np.concatenate([np.frombuffer(p.as_py(), np.uint64).reshape(2, -1) for p in group.column("pairs")], axis=1)
-        signature, node = pairs[:, np.lexsort((pairs[1], pairs[0]))]
+        signature = np.frombuffer(b"".join(group.column("signatures").to_pylist()), np.uint32).astype(np.int64)
+        signature += group.column("bucket")[0].as_py() << 32
+        node = np.frombuffer(b"".join(group.column("nodes").to_pylist()), np.int64)
+        order = np.lexsort((node, signature))
+        signature, node = signature[order], node[order]
         new = np.ones(len(node), bool)
         new[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
         signature, node = signature[new], node[new]
         same = signature[1:] == signature[:-1]
         shared = np.append(same, False) | np.append(False, same)
-        return pa.table({"signature": signature[shared].view(np.int64), "node": node[shared].view(np.int64)})
+        return pa.table({"signature": signature[shared], "node": node[shared]})
 
-    packed = docs.select("text").mapInArrow(emit, "bucket long, pairs binary")
+    packed = docs.select("text").mapInArrow(emit, "bucket long, signatures binary, nodes binary")
     return packed.groupBy("bucket").applyInArrow(collide, "signature long, node long")
 
 
@@ -248,18 +255,24 @@ def _open_pairs(shared: DataFrame, roots: DataFrame, nodes: DataFrame, percent:
     return grouped.applyInArrow(compare, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose shingle sets are similar enough."""
+def _likely(pairs: DataFrame, nodes: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b), a < b, not tested yet, whose sizes and sketches allow
+    for their similarity."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
     info = nodes.select("node", "n_shingles", "sketch")
     known = pairs.join(info.toDF("a", "n_a", "sketch_a"), "a").join(info.toDF("b", "n_b", "sketch_b"), "b")
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, v: s + v)
-    likely = materialize(known.where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
+    return materialize(known.where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
         (100 + percent) * apart <= _bound(percent, F.col("n_a"), F.col("n_b")))).select("a", "b"))
+
+
+def _verified(likely: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose shingle sets are similar enough."""
     used = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = materialize(nodes.join(used, "node").select("node", "text_hash"))
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
-    texts = texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "text_hash")
-    texts = materialize(texts.dropDuplicates(["node"]).select("node", "text"))
+    wanted = materialize(nodes.join(used, "node").select("node", "row_hash"))
+    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_hash"))
+    texts = texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "row_hash")
+    texts = materialize(texts.select("node", "text"))
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -289,18 +302,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sets = materialize(_sets(docs))
     shared = materialize(_shared_signatures(docs))
-    some = F.struct("text_hash", "sketch", "n_shingles")
+    some = F.struct("row_hash", "sketch", "n_shingles")
     nodes = materialize(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min(some).alias("s"))
                         .select("node", "least_id", "s.*"))
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    tested = links
     for _ in range(STAR_ROUNDS):
-        found = _verified(_stars(shared, roots, links), nodes, docs, percent)
+        likely = _likely(_stars(shared, roots, links), nodes, tested, percent)
+        found = _verified(likely, nodes, docs, percent)
         if found.isEmpty():
             break
-        links = links.union(found)
+        tested, links = tested.union(likely), links.union(found)
         roots = materialize(component_roots(links))
-    found = _verified(_open_pairs(shared, roots, nodes, percent), nodes, docs, percent)
+    found = _verified(_likely(_open_pairs(shared, roots, nodes, percent), nodes, tested, percent), nodes, docs, percent)
     if not found.isEmpty():
         roots = materialize(component_roots(links.union(found)))
 
