@@ -31,6 +31,8 @@ SAMPLE_ROWS = 2000
 SAMPLE_CHARS = 20_000
 #: Rows up to which the ids of compared texts are broadcast.
 BROADCAST_ROWS = 500_000
+#: Rows up to which the sketches of nodes left to compare are broadcast.
+BROADCAST_SKETCHES = 200_000
 #: Comparisons with centres before the rest is compared in pairs.
 STAR_ROUNDS = 2
 
@@ -231,8 +233,12 @@ def _open_pairs(shared: DataFrame, roots: DataFrame, nodes: DataFrame, percent:
     open_ = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
     # Of two nodes, one was the other's centre.
     left = placed.join(open_.where("low < high and n > 2").select("signature"), "signature")
-    left = left.join(nodes.select("node", "n_shingles", "sketch"), "node")
-    buckets = max(64, placed.count() // 20_000)
+    left = materialize(left)
+    buckets = max(64, left.count() // 20_000)
+    used = materialize(nodes.join(left.select("node").distinct(), "node").select("node", "n_shingles", "sketch"))
+    # A node has many signatures: its sketch joins them after the shuffle if it can.
+    left = left.withColumn("bucket", F.pmod("signature", F.lit(buckets))).repartition("bucket")
+    left = left.join(F.broadcast(used) if used.count() <= BROADCAST_SKETCHES else used, "node")
 
     def compare(group: pa.Table) -> pa.Table:
         signature, node, root, n = (group.column(c).to_numpy() for c in ("signature", "node", "root", "n_shingles"))
@@ -242,17 +248,17 @@ def _open_pairs(shared: DataFrame, roots: DataFrame, nodes: DataFrame, percent:
         found = [np.zeros((2, 0), np.int64)]
         for first, last in zip(cuts[:-1], cuts[1:]):
             own = order[first:last]
-            for k in range(len(own) - 1):
-                a, b = own[k], own[k + 1:]
-                b = b[root[b] != root[a]]
+            roots_here, sizes = np.unique(root[own], return_counts=True)
+            # Each pair has a node outside the largest component.
+            for a in own[root[own] != roots_here[sizes.argmax()]]:
+                b = own[root[own] != root[a]]
                 apart = np.bitwise_count(sketch[b] ^ sketch[a]).sum(1, dtype=np.int64)
                 b = b[(100 + percent) * apart <= _bound(percent, n[a], n[b])]
                 found.append(np.stack([np.full(len(b), node[a]), node[b]]))
         pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    grouped = left.groupBy(F.pmod("signature", F.lit(buckets)).alias("bucket"))
-    return grouped.applyInArrow(compare, "a long, b long").distinct()
+    return left.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
