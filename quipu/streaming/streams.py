@@ -4,19 +4,17 @@ invoice-line table and the stock position per product and plant."""
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType
 
 from quipu.functions.numeric import signed_by_flag
-from quipu.operators.tables import rewrite_table, ensure_table, read_back, replace_where
+from quipu.operators.tables import ensure_table, overwrite_table, read_back, replace_where
 from quipu.session import new_location
 from quipu.sources.schemas import RAW_SCHEMAS
 
-ARRIVAL = "__arrival"
-
 
 def extract_path(base: str, name: str) -> str:
     """File-stream path of one extract.  File sources watch a folder or a
@@ -24,33 +22,30 @@ def extract_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parque[t]")
 
 
-def read_stream(spark: SparkSession, path: str, name: str, arrival_col: str,
-                files_per_trigger: int = 100) -> DataFrame:
-    """Stream an extract with its declared schema and a zone-aware arrival
-    time (the watermark column)."""
-    src = (spark.readStream.schema(RAW_SCHEMAS[name])
-           .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
-    return src.withColumn(ARRIVAL, F.col(arrival_col).cast("timestamp"))
+def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int = 100) -> DataFrame:
+    """Stream an extract with its declared schema."""
+    return (spark.readStream.schema(RAW_SCHEMAS[name])
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
-def merge_snapshot(batch: DataFrame, target: str, keys: Sequence[str], schema: StructType) -> None:
-    """Replace the rows of ``target`` whose keys appear in ``batch``.
+def collect_rows(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append everything available to the table at ``path``, then stop; return
+    the whole table.
 
-    In update mode a micro-batch carries the full new value of every key it
-    changed, so re-applying a batch after a restart gives the same table.
+    The file sink lists each micro-batch's files once in its log, so a stop and
+    restart neither loses nor repeats a batch.  The stream itself keeps no
+    state: replays are removed when the table is read, however late they come.
     """
-    spark = batch.sparkSession
-    ensure_table(batch.limit(0).select([f.name for f in schema.fields]), target)
-    current = read_back(spark, target, schema)
-    kept = current.join(batch.select(*keys), list(keys), "left_anti")
-    rewrite_table(spark, target, kept.unionByName(batch.select(current.columns)))
+    query = (rows.writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return read_back(rows.sparkSession, path, rows.schema)
 
 
-def run_to_end(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
-               mode: str = "update") -> None:
+def run_to_end(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> None:
     """Process everything available, then stop (``availableNow``); the next
     run resumes from ``checkpoint``."""
-    q = (df.writeStream.outputMode(mode).foreachBatch(sink)
+    q = (df.writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -58,31 +53,33 @@ def run_to_end(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int],
 # --------------------------------------------------------------------------
 # Daily approved card totals
 
-TOTALS_KEYS = ["fecha", "currency_code"]
 
+def approved_totals(payments: DataFrame) -> DataFrame:
+    """Daily approved count and amount per currency.
 
-def approved_totals(payments: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Streaming daily approved count and amount per currency.
-
-    Replays repeat a row with the same gateway id and arrival time; the
-    de-duplication keeps its state only for ``lateness`` past the latest
-    arrival.  The day is the payment's creation date however late it
-    arrives, so the aggregate keeps one state row per day and currency.
+    Attempts with the same gateway id count once, as they first arrived;
+    attempts without an id count once for each different row.  The day is the
+    payment's creation date however late it arrives.
     """
-    deduped = payments.withWatermark(ARRIVAL, lateness).dropDuplicates(["txn_id", ARRIVAL])
+    unnamed = F.when(F.col("txn_id").isNull(), F.xxhash64(*payments.columns))
+    first = F.min(F.struct("ingested_at", "created", "currency_code", "transaction_status", "subtotal_iva", "iva_value"))
+    once = payments.groupBy("txn_id", unnamed.alias("unnamed")).agg(first.alias("p")).select("p.*")
     approved = F.upper(F.trim(F.col("transaction_status"))) == F.lit("APPROVAL")
-    return deduped.groupBy(F.to_date("created").alias("fecha"), "currency_code").agg(
+    return once.groupBy(F.to_date("created").alias("fecha"), "currency_code").agg(
         F.count(F.when(approved, F.lit(1))).alias("approved_count"),
         F.coalesce(F.sum(F.when(approved, F.col("subtotal_iva") + F.col("iva_value"))), F.lit(0))
         .cast(DecimalType(38, 2)).alias("approved_total"))
 
 
-def stream_payment_totals(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
-    """Run the totals stream over ``source`` into ``target``; return the table."""
-    totals = approved_totals(read_stream(spark, source, "gateway_payments", "ingested_at"))
-    schema = StructType([f for f in totals.schema.fields])
-    run_to_end(totals, checkpoint, lambda b, _: merge_snapshot(b, target, TOTALS_KEYS, schema))
-    return read_back(spark, target, schema)
+def stream_payment_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
+                          files_per_trigger: int = 100) -> DataFrame:
+    """Collect new attempts from ``source`` in ``target``/attempts and write the
+    totals of all attempts so far to ``target``/totals; return the totals."""
+    attempts = read_stream(spark, source, "gateway_payments", files_per_trigger).select(
+        "txn_id", "ingested_at", "created", "currency_code", "transaction_status", "subtotal_iva", "iva_value")
+    totals = approved_totals(collect_rows(attempts, f"{target}/attempts", checkpoint))
+    overwrite_table(totals, f"{target}/totals")
+    return read_back(spark, f"{target}/totals", totals.schema)
 
 
 def payments_stream_daily_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -93,7 +90,10 @@ def payments_stream_daily_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 PAYMENTS_STREAM_DAILY_TOTALS_SQL = """
-WITH p AS (SELECT DISTINCT * FROM gateway_payments)
+WITH p AS (
+  SELECT DISTINCT txn_id, ingested_at, created, currency_code, transaction_status, subtotal_iva, iva_value
+  FROM gateway_payments
+  QUALIFY txn_id IS NULL OR row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at, created) = 1)
 SELECT CAST(created AS DATE) AS fecha, currency_code,
   count(*) FILTER (WHERE upper(trim(transaction_status)) = 'APPROVAL') AS approved_count,
   CAST(coalesce(sum(subtotal_iva + iva_value) FILTER (WHERE upper(trim(transaction_status)) = 'APPROVAL'), 0) AS DECIMAL(38,2)) AS approved_total
@@ -137,8 +137,8 @@ def upsert_lines(batch: DataFrame, target: str, buckets: int) -> None:
 
 def stream_line_table(spark: SparkSession, source: str, target: str, checkpoint: str,
                       buckets: int = 16) -> DataFrame:
-    lines = read_stream(spark, source, "billing_items", "extracted_at").drop(ARRIVAL)
-    run_to_end(lines, checkpoint, lambda b, _: upsert_lines(b, target, buckets), mode="append")
+    lines = read_stream(spark, source, "billing_items")
+    run_to_end(lines, checkpoint, lambda b, _: upsert_lines(b, target, buckets))
     return read_back(spark, target).select(*LINE_KEYS, *LINE_VALUES)
 
 
@@ -156,24 +156,25 @@ SELECT DISTINCT mandt, vbeln, posnr, matnr, netwr, extracted_at FROM billing_ite
 # --------------------------------------------------------------------------
 # Stock position per product and plant
 
-STOCK_KEYS = ["matnr", "werks"]
-
 
-def stock_position(moves: DataFrame, client: str = "300", lateness: str = "30 days") -> DataFrame:
-    """Streaming stock quantity and movement count per product and plant."""
-    live = moves.where((F.col("mandt") == client) & (F.col("matnr") != F.lit("")))
-    cols = [f.name for f in RAW_SCHEMAS["goods_moves"].fields]
-    deduped = live.withWatermark(ARRIVAL, lateness).dropDuplicates(cols + [ARRIVAL])
-    return deduped.groupBy(*STOCK_KEYS).agg(
+def stock_position(moves: DataFrame) -> DataFrame:
+    """Stock quantity and movement count per product and plant; exact replays
+    count once."""
+    return moves.distinct().groupBy("matnr", "werks").agg(
         F.sum(signed_by_flag("menge", "shkzg")).cast(DecimalType(38, 3)).alias("qty"),
         F.count(F.lit(1)).alias("movements"))
 
 
-def stream_stock(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
-    pos = stock_position(read_stream(spark, source, "goods_moves", "extracted_at"))
-    schema = StructType([f for f in pos.schema.fields])
-    run_to_end(pos, checkpoint, lambda b, _: merge_snapshot(b, target, STOCK_KEYS, schema))
-    return read_back(spark, target, schema)
+def stream_stock(spark: SparkSession, source: str, target: str, checkpoint: str,
+                 client: str = "300", files_per_trigger: int = 100) -> DataFrame:
+    """Collect a client's new movements from ``source`` in ``target``/movements
+    and write the stock after all movements so far to ``target``/position;
+    return the position."""
+    moves = read_stream(spark, source, "goods_moves", files_per_trigger).where(
+        (F.col("mandt") == client) & (F.col("matnr") != F.lit("")))
+    position = stock_position(collect_rows(moves, f"{target}/movements", checkpoint))
+    overwrite_table(position, f"{target}/position")
+    return read_back(spark, f"{target}/position", position.schema)
 
 
 def stream_stock_position(spark: SparkSession, base: str) -> DataFrame:

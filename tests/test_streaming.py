@@ -40,3 +40,21 @@ def test_restart_resumes(spark, name, arrival, run, sql):
                 f"(SELECT * FROM '{src}' WHERE {arrival} < TIMESTAMP '{cut}' LIMIT 50)) TO '{inbox}/part2.parquet'")
     got = run(spark, inbox, f"{work}/table", f"{work}/ckpt")
     assert_same(got, duck(base), sql)
+
+
+@pytest.mark.parametrize("name,arrival,later,run,sql", [
+    ("gateway_payments", "ingested_at", "2 HOURS", s.stream_payment_totals, s.PAYMENTS_STREAM_DAILY_TOTALS_SQL),
+    ("goods_moves", "extracted_at", "0 HOURS", s.stream_stock, s.STREAM_STOCK_POSITION_SQL),
+], ids=["payments", "stock"])
+def test_late_and_replayed_rows(spark, base, tmp_path, name, arrival, later, run, sql):
+    """Ten files in no order of time, two a batch, then a replay of a third of
+    the rows, give the totals of the table."""
+    src, inbox = os.path.join(base, f"{name}.parquet"), tmp_path / "inbox"
+    inbox.mkdir()
+    con = duckdb.connect()
+    for part in range(10):
+        con.execute(f"COPY (SELECT * FROM '{src}' WHERE hash({arrival}) % 10 = {part}) TO '{inbox}/part{part}.parquet'")
+    con.execute(f"COPY (SELECT * REPLACE ({arrival} + INTERVAL {later} AS {arrival}) FROM '{src}' "
+                f"WHERE hash({arrival}) % 3 = 0) TO '{inbox}/replay.parquet'")
+    got = run(spark, str(inbox), str(tmp_path / "table"), str(tmp_path / "checkpoint"), files_per_trigger=2)
+    assert_same(got, duck(base), sql)
