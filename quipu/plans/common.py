@@ -29,7 +29,7 @@ def lines_with_headers(spark: SparkSession, base: str, header_cols: Sequence[str
 
 def with_line_costs(spark: SparkSession, base: str, lines: DataFrame,
                     client: str = LIVE_CLIENT) -> DataFrame:
-    """Attach ``costo_vprs`` and ``descuento`` from the price conditions."""
+    """Attach ``costo_vprs``, ``base_vprs`` and ``descuento`` from the price conditions."""
     conds = scope_to_client(read_raw(spark, base, "pricing_conds"), client)
     totals = line_condition_totals(conds, live_headers(spark, base, client))
     return lines.join(totals, ["mandt", "vbeln", "posnr"], "left")

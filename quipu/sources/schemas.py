@@ -48,6 +48,10 @@ RAW_SCHEMAS: dict[str, StructType] = {
         *_strings("aubel", "aupos"),
         ("extracted_at", TimestampNTZType()),
     ),
+    "order_items": _schema(
+        *_strings("vbeln", "posnr", "mandt", "matnr", "werks"),
+        ("kwmeng", QTY), ("netwr", MONEY), ("mwsbp", MONEY), ("wavwr", MONEY), ("abgru", StringType()),
+    ),
     "pricing_conds": _schema(
         *_strings("knumv", "kposn", "mandt", "kschl"),
         ("kwert", MONEY), ("kwert_k", MONEY), ("waers", StringType()),
@@ -90,6 +94,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
 # copies of one record.
 RAW_KEYS: dict[str, tuple[str, ...]] = {
     "billing_items": ("mandt", "vbeln", "posnr"),
+    "order_items": ("mandt", "vbeln", "posnr"),
     "gateway_payments": ("txn_id",),
     "sales_orders": ("vbeln",),
     "billing_docs": ("vbeln",),

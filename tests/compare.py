@@ -11,7 +11,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("sales_orders", "billing_docs", "billing_items", "pricing_conds", "goods_moves",
+TABLES = ("sales_orders", "order_items", "billing_docs", "billing_items", "pricing_conds", "goods_moves",
           "gateway_payments", "materials", "material_prices", "sign_rules", "fx_rates",
           "store_area")
 
