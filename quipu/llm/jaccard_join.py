@@ -252,7 +252,7 @@ def _open_pairs(shared: DataFrame, roots: DataFrame, nodes: DataFrame, percent:
             # Each pair has a node outside the largest component.
             for a in own[root[own] != roots_here[sizes.argmax()]]:
                 b = own[root[own] != root[a]]
-                apart = np.bitwise_count(sketch[b] ^ sketch[a]).sum(1, dtype=np.int64)
+                apart = np.bitwise_count((sketch[b] ^ sketch[a]).view(np.uint64)).sum(1, dtype=np.int64)
                 b = b[(100 + percent) * apart <= _bound(percent, n[a], n[b])]
                 found.append(np.stack([np.full(len(b), node[a]), node[b]]))
         pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
