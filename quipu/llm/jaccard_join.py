@@ -4,8 +4,9 @@ A document's five-word shingles are hashed into the blocks of a sketch, where
 hashes of one block are combined by XOR.  A shingle that only one of two
 documents has changes one block at most, so the number of different blocks is
 a lower bound of the symmetric difference.  Similar documents therefore agree
-on some block, which finds the pairs; a second, shorter parity sketch turns
-away most false ones, and the rest are compared shingle by shingle.
+on some block, which finds the pairs; further parity sketches, a short one for
+all sets and one of their own length for large ones, turn away most false
+pairs, and the rest are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -73,6 +74,35 @@ def parity_sketches(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(parity).view(np.int64).reshape(-1, SKETCH_WORDS)
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits of each word; of signed words numpy would count the
+    bits of the absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
+def wide_sketches(sets: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Parity sketches with at least one bit for each shingle, null for sets
+    that the short sketch can tell apart."""
+    sizes = np.diff(bounds)
+    large = sizes > SKETCH_WORDS * 64
+    bits = np.where(large, 1 << np.frexp(np.maximum(sizes, 1) - 1)[1].astype(np.int64), 0)
+    first, own = np.append(0, np.cumsum(bits)), arrays.owner(bounds)
+    used = large[own]
+    own = own[used]
+    place = first[own] + (sets[used] % bits[own].astype(np.uint64)).astype(np.int64)
+    parity = np.bincount(place, minlength=first[-1]).astype(np.uint8) & 1
+    return pa.ListArray.from_arrays(pa.array((first // 64).astype(np.int32)), pa.array(np.packbits(parity).view(np.int64)),
+                                    mask=pa.array(~large))
+
+
+def fewest_differences(a: np.ndarray, b: np.ndarray) -> int:
+    """A lower bound of the symmetric difference of two sets by their wide
+    sketches: the longer one is folded to the length of the other."""
+    size = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, size), axis=0) for x in (a, b))
+    return int(differing_bits(a, b).sum())
+
+
 def block_signatures(sets: np.ndarray, bounds: np.ndarray, frequent: arrays.HashIndex) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of sketch blocks, and the text of each, such that any two
     similar texts share one.
@@ -115,21 +145,22 @@ def block_signatures(sets: np.ndarray, bounds: np.ndarray, frequent: arrays.Hash
 
 def _sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, and for texts with words: node (hash of the set),
-    sketch and row_hash (of id and text)."""
-    @F.arrow_udf("struct<n: long, node: long, sketch: array<long>>")
+    sketch, wide (sketch) and row_hash (of id and text)."""
+    @F.arrow_udf("struct<n: long, node: long, sketch: array<long>, wide: array<long>>")
     def sketched(column: pa.Array) -> pa.Array:
-        parts = []
+        parts, wide = [], [pa.array([], pa.list_(pa.int64()))]
         for _, data, bounds in arrays.text_chunks(column):
             sets, own = shingle_sets(data, bounds)
             parts.append((np.diff(own), set_hashes(sets, own), parity_sketches(sets, own)))
+            wide.append(wide_sketches(sets, own))
         n, node, sketch = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.int64),) * 3
         rows = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketch.ravel()))
-        return pa.StructArray.from_arrays([pa.array(n), pa.array(node), rows], ["n", "node", "sketch"])
+        return pa.StructArray.from_arrays([pa.array(n), pa.array(node), rows, pa.concat_arrays(wide)], ["n", "node", "sketch", "wide"])
 
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), sketched(F.col("text")).alias("s"))
     some = F.col("s.n") > 0
     return rows.select("doc_id", F.col("s.n").alias("n_shingles"), F.when(some, F.col("s.node")).alias("node"),
-                       F.when(some, F.col("s.sketch")).alias("sketch"), "row_hash")
+                       F.when(some, F.col("s.sketch")).alias("sketch"), F.col("s.wide").alias("wide"), "row_hash")
 
 
 def _frequent_shingles(docs: DataFrame, rows: int) -> np.ndarray:
@@ -252,7 +283,7 @@ def _open_pairs(shared: DataFrame, roots: DataFrame, nodes: DataFrame, percent:
             # Each pair has a node outside the largest component.
             for a in own[root[own] != roots_here[sizes.argmax()]]:
                 b = own[root[own] != root[a]]
-                apart = np.bitwise_count((sketch[b] ^ sketch[a]).view(np.uint64)).sum(1, dtype=np.int64)
+                apart = differing_bits(sketch[b], sketch[a]).sum(1, dtype=np.int64)
                 b = b[(100 + percent) * apart <= _bound(percent, n[a], n[b])]
                 found.append(np.stack([np.full(len(b), node[a]), node[b]]))
         pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
@@ -265,11 +296,18 @@ def _likely(pairs: DataFrame, nodes: DataFrame, tested: DataFrame, percent: int)
     """The pairs (a, b), a < b, not tested yet, whose sizes and sketches allow
     for their similarity."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
-    info = nodes.select("node", "n_shingles", "sketch")
-    known = pairs.join(info.toDF("a", "n_a", "sketch_a"), "a").join(info.toDF("b", "n_b", "sketch_b"), "b")
+    info = nodes.select("node", "n_shingles", "sketch", "wide")
+    known = pairs.join(info.toDF("a", "n_a", "sketch_a", "wide_a"), "a").join(info.toDF("b", "n_b", "sketch_b", "wide_b"), "b")
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, v: s + v)
+
+    @F.arrow_udf("long")
+    def wide_apart(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([fewest_differences(x.values.to_numpy(), y.values.to_numpy()) if x.is_valid and y.is_valid else 0
+                         for x, y in zip(a, b)], pa.int64())
+
+    most = _bound(percent, F.col("n_a"), F.col("n_b"))
     return materialize(known.where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
-        (100 + percent) * apart <= _bound(percent, F.col("n_a"), F.col("n_b")))).select("a", "b"))
+        (100 + percent) * apart <= most) & ((100 + percent) * wide_apart("wide_a", "wide_b") <= most)).select("a", "b"))
 
 
 def _verified(likely: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -308,7 +346,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sets = materialize(_sets(docs))
     shared = materialize(_shared_signatures(docs))
-    some = F.struct("row_hash", "sketch", "n_shingles")
+    some = F.struct("row_hash", "sketch", "wide", "n_shingles")
     nodes = materialize(sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.min(some).alias("s"))
                         .select("node", "least_id", "s.*"))
     links = docs.sparkSession.createDataFrame([], "a long, b long")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from quipu.llm import (
+    arrays,
     decontamination,
     jaccard_join,
     language_id,
@@ -52,6 +53,23 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert {tuple(r) for r in jaccard_join.near_duplicate_groups(docs).collect()} == expected
 
 
+def test_large_sets_are_told_apart_by_a_lower_bound(spark):
+    words = _prose(1, 3000).split()
+    texts = [words, words[:2800] + _prose(2, 200).split(), words[:1500] + _prose(3, 1500).split(), words[600:] + _prose(4, 900).split()]
+    data = pa.array([" ".join(t) for t in texts] + ["short"])
+    (_, raw, bounds), = arrays.text_chunks(data)
+    sets, own = jaccard_join.shingle_sets(raw, bounds)
+    wide = jaccard_join.wide_sketches(sets, own)
+    parts = [set(sets[i:j].tolist()) for i, j in zip(own[:-1], own[1:])]
+    assert not wide[4].is_valid
+    for a in range(4):
+        for b in range(4):
+            least = jaccard_join.fewest_differences(wide[a].values.to_numpy(), wide[b].values.to_numpy())
+            assert len(parts[a] ^ parts[b]) / 3 <= least <= len(parts[a] ^ parts[b])
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(data.to_pylist())], "doc_id long, text string")
+    assert [r.component_id for r in jaccard_join.near_duplicate_groups(rows).orderBy("doc_id").collect()] == [0, 0, 2, 3, 4]
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "first line\nsecond line\nthird line\nfourth line"
     docs = spark.createDataFrame(
