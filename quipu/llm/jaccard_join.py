@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.llm import arrays
+from quipu.llm.batches import small_batches
 from quipu.llm.components import component_roots
 from quipu.session import materialize
 
@@ -34,6 +35,8 @@ SAMPLE_CHARS = 20_000
 BROADCAST_ROWS = 500_000
 #: Rows up to which the sketches of nodes left to compare are broadcast.
 BROADCAST_SKETCHES = 200_000
+#: Signatures that a task gathers before it sends them.
+SENT_SIGNATURES = 1 << 20
 #: Comparisons with centres before the rest is compared in pairs.
 STAR_ROUNDS = 2
 
@@ -187,23 +190,31 @@ def _shared_signatures(docs: DataFrame) -> DataFrame:
     buckets = max(64, rows // 1000)
     frequent = docs.sparkSession.sparkContext.broadcast(arrays.HashIndex(_frequent_shingles(docs, rows)))
 
+    def packed_cells(found: list[np.ndarray]) -> pa.RecordBatch:
+        signature, node = np.concatenate(found, axis=1)
+        order = np.argsort(signature)
+        signature, node = signature[order], node[order]
+        bucket = ((signature >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        used, first = np.unique(bucket, return_index=True)
+        cuts = list(zip(first, np.append(first[1:], len(bucket))))
+        rest = signature.astype(np.uint32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int64)), pa.array([rest[a:b].tobytes() for a, b in cuts], pa.binary()),
+             pa.array([node[a:b].tobytes() for a, b in cuts], pa.binary())], ["bucket", "signatures", "nodes"])
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
-            found = [np.zeros((2, 0), np.uint64)]
             for _, data, bounds in arrays.text_chunks(batch.column(0)):
                 sets, own = shingle_sets(data, bounds)
                 signature, text = block_signatures(sets, own, frequent.value)
                 found.append(np.stack([signature, set_hashes(sets, own).view(np.uint64)[text]]))
-            signature, node = np.concatenate(found, axis=1)
-            order = np.argsort(signature)
-            signature, node = signature[order], node[order]
-            bucket = ((signature >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            used, first = np.unique(bucket, return_index=True)
-            cuts = list(zip(first, np.append(first[1:], len(bucket))))
-            rest = signature.astype(np.uint32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used.astype(np.int64)), pa.array([rest[a:b].tobytes() for a, b in cuts], pa.binary()),
-                 pa.array([node[a:b].tobytes() for a, b in cuts], pa.binary())], ["bucket", "signatures", "nodes"])
+                held += len(signature)
+                if held >= SENT_SIGNATURES:
+                    yield packed_cells(found)
+                    found, held = [], 0
+        if held:
+            yield packed_cells(found)
 
     def collide(group: pa.Table) -> pa.Table:
         signature = np.frombuffer(b"".join(group.column("signatures").to_pylist()), np.uint32).astype(np.int64)
@@ -343,7 +354,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     if percent < 75:
         raise ValueError("signatures are laid out for a similarity of 75 % or more")
-    docs = docs.select("doc_id", "text")
+    with small_batches(docs.sparkSession):
+        return _grouped(docs.select("doc_id", "text"), percent)
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     sets = materialize(_sets(docs))
     shared = materialize(_shared_signatures(docs))
     some = F.struct("row_hash", "sketch", "wide", "n_shingles")

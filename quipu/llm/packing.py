@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipu.llm import arrays
+from quipu.llm.batches import small_batches
 from quipu.session import materialize
 
 SEQUENCE = 2048
@@ -217,13 +218,8 @@ def pack(pieces: DataFrame, keys: tuple[str, ...] = ("doc_id", "piece"), capacit
 def store_pieces(pieces: DataFrame) -> DataFrame:
     """Writes tokenised pieces to the shared work folder and reads them back.
     Token ids take more room than texts, so they pass Python in smaller batches."""
-    conf, key = pieces.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = conf.get(key)
-    conf.set(key, str(min(int(before), BATCH_ROWS) if int(before) > 0 else BATCH_ROWS))
-    try:
+    with small_batches(pieces.sparkSession, BATCH_ROWS):
         return materialize(pieces)
-    finally:
-        conf.set(key, before)
 
 
 def packed_documents(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:
