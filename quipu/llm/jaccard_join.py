@@ -272,9 +272,8 @@ def _open_pairs(shared: DataFrame, roots: DataFrame, nodes: DataFrame, percent:
     """All pairs (a, b) that share a signature, lie in different components and
     whose sketches allow for their similarity."""
     placed = materialize(shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root")))
-    open_ = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    # Of two nodes, one was the other's centre.
-    left = placed.join(open_.where("low < high and n > 2").select("signature"), "signature")
+    open_ = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    left = placed.join(open_.where("low < high").select("signature"), "signature")
     left = materialize(left)
     buckets = max(64, left.count() // 20_000)
     used = materialize(nodes.join(left.select("node").distinct(), "node").select("node", "n_shingles", "sketch"))

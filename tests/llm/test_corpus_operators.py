@@ -38,7 +38,7 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[3], (None, texts[4], None, None)], SCHEMA)
 
 
-def test_near_duplicates_match_brute_force(spark, docs):
+def _grouped_by_brute_force(docs):
     rows = [(r.doc_id, (r.text or "").lower().split()) for r in docs.collect()]
     sets = [(i, {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()) for i, w in rows]
     group = list(range(len(sets)))
@@ -49,7 +49,23 @@ def test_near_duplicates_match_brute_force(spark, docs):
     least = defaultdict(lambda: 1 << 40)
     for g, (i, _) in zip(group, sets):
         least[g] = min(least[g], i if i is not None else 1 << 40)
-    expected = {(i, len(x), least[g] if x else i) for g, (i, x) in zip(group, sets)}
+    return {(i, len(x), least[g] if x else i) for g, (i, x) in zip(group, sets)}
+
+
+def test_near_duplicates_match_brute_force(spark, docs):
+    assert {tuple(r) for r in jaccard_join.near_duplicate_groups(docs).collect()} == _grouped_by_brute_force(docs)
+
+
+def test_copies_that_carry_passages_of_other_sites_are_found(spark):
+    texts = []
+    for k in range(0, 40, 10):
+        sites = [(_prose(100 + k + i, 220), _prose(105 + k + i, 18)) for i in range(2)]
+        core = _prose(109 + k, 130)
+        for site, passage in sites:
+            texts += [f"{site} {passage}", site, f"{core} {passage}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = _grouped_by_brute_force(docs)
+    assert len({group for _, _, group in expected}) == 12
     assert {tuple(r) for r in jaccard_join.near_duplicate_groups(docs).collect()} == expected
 
 
