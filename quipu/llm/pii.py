@@ -26,10 +26,11 @@ def _named(titles: str) -> str:
             rf"|(?=\p{{Lu}})(?<=\b(?:{titles})\.? \p{{Lu}}\p{{L}}{{1,20}} )\p{{Lu}}\p{{L}}+")
 
 
-#: Patterns by kind; where two match at one place, the first counts.
+#: Patterns by kind; where two match at one place, the first counts.  A secret
+#: has a letter or digit: one masked by asterisks tells nothing.
 PATTERNS = {
     "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": r"AKIA[0-9A-Z]{16}|(?<=[=:\"'] ?)(?<=\b(?:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)[^\s\"'=:]{8,}",
+    "secret": r"AKIA[0-9A-Z]{16}|(?<=[=:\"'] ?)(?<=\b(?:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)(?=[^\s\"'=:]*[\p{L}\p{N}])[^\s\"'=:]{8,}",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "number": r"(?<![\d.,-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -63,7 +64,7 @@ def _same_shape(value: Column, digest: Column, first: Column) -> Column:
     def other(char: Column, i: Column) -> Column:
         number = _hex(digest, i)
         return (F.when(i < first, char)
-                .when(char.rlike("[0-9]"), F.pmod(number, F.lit(10)).cast("string"))
+                .when(char.rlike(r"\p{N}"), F.pmod(number, F.lit(10)).cast("string"))
                 .when(char.rlike("[a-f]") & value.rlike("^[0-9a-f]+$"), F.char(F.pmod(number, F.lit(6)) + 97))
                 .when(char.rlike(r"\p{Lu}"), F.char(F.pmod(number, F.lit(26)) + 65))
                 .when(char.rlike(r"\p{L}"), F.char(F.pmod(number, F.lit(26)) + 97))
@@ -72,11 +73,13 @@ def _same_shape(value: Column, digest: Column, first: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
-def _name(value: Column, kind: Column, digest: Column) -> Column:
-    """Four syllables in the script of the name, with an ending for its gender."""
+def _name(value: Column, kind: Column, digest: Column, more: Column) -> Column:
+    """Four syllables and up to eight ``more`` in the script of the name, with an
+    ending for its gender."""
     def spelled(script: str, male: str, female: str) -> Column:
         syllables = F.array(*map(F.lit, SYLLABLES[script].split()))
-        return F.concat(*[F.get(syllables, F.pmod(_hex(digest, i), F.lit(16))) for i in range(4)],
+        drawn = [F.get(syllables, F.pmod(_hex(digest, i), F.lit(16))) for i in range(12)]
+        return F.concat(*drawn[:4], *[F.when(more > i, syllable).otherwise("") for i, syllable in enumerate(drawn[4:])],
                         F.when(kind == "female", female).otherwise(male))
 
     name = F.initcap(F.when(value.rlike(r"\p{IsCyrillic}"), spelled("cyrillic", "н", "на")).otherwise(
@@ -85,7 +88,11 @@ def _name(value: Column, kind: Column, digest: Column) -> Column:
 
 
 def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity under ``key``; each attempt gives another one."""
+    """The replacement of an entity under ``key``; each attempt gives another one.
+
+    From the ninth attempt on they grow longer, except for IP addresses, so
+    that a free one is found when all of the entity's own length are taken.
+    """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, attempt.cast("string"), F.lit(key)), 512)
     octets = F.concat_ws(".", *[(F.pmod(_hex(digest, i), F.lit(254)) + 1).cast("string") for i in range(4)])
     # Country codes and the mark of access keys stay; so does an address's top-level domain.
@@ -93,10 +100,13 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
         .when(value.startswith("AKIA"), 4).otherwise(0)
     domain = F.regexp_extract(value, r"\.\p{L}+$", 0)
     local = F.substring(value, F.lit(1), F.length(value) - F.length(domain))
+    more = F.greatest(attempt - 7, F.lit(0))
+    digits = F.substring(F.translate(digest, "abcdef", "012345"), F.lit(1), more)
+    letters = F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), more)
     return (F.when(kind == "ip", octets)
-            .when(kind.isin("male", "female"), _name(value, kind, digest))
-            .when(kind == "email", F.concat(_same_shape(local, digest, F.lit(0)), domain))
-            .otherwise(_same_shape(value, digest, code)))
+            .when(kind.isin("male", "female"), _name(value, kind, digest, more))
+            .when(kind == "email", F.concat(_same_shape(local, digest, F.lit(0)), letters, domain))
+            .otherwise(F.concat(_same_shape(value, digest, code), F.when(kind == "secret", letters).otherwise(digits))))
 
 
 def find_entities(text: Column) -> Column:

@@ -172,3 +172,12 @@ def test_quality_and_language_on_held_out_texts():
     model = language_id.LanguageModel(vocabulary, ["de", "en"])
     model.fit([("the that then this", "en"), ("schein einschrein schon", "de")] * 5)
     assert model.predict(pa.array(["then the", "ein schein", ""]))[0][:2].tolist() == [1, 0]
+
+
+def test_masked_secrets_end(spark):
+    # Masked passwords made up for the test; those with one digit use up all of their shape.
+    texts = ["password: ********", *[f"password: *******{k}" for k in range(10)], "password: ١٢٣٤٥٦٧٨"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in pii.replace_entities(docs, "key").orderBy("doc_id").collect()]
+    assert found[0] == texts[0]
+    assert len(set(found)) == len(texts) and not set(found[1:]) & set(texts)
