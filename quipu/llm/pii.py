@@ -26,23 +26,32 @@ def _named(titles: str) -> str:
             rf"|(?=\p{{Lu}})(?<=\b(?:{titles})\.? \p{{Lu}}\p{{L}}{{1,20}} )\p{{Lu}}\p{{L}}+")
 
 
+#: Words that name a secret, in any case and at the end of longer names.
+_SECRET = "(?i:password|passwd|secret|token|api[_-]?key)"
+#: National phone numbers: groups of three, three and four digits, or an area
+#: code that starts with 0 and eight digits or more in all, but no date.
+_NATIONAL = (r"(?<![\d.,/-])(?:(?:1[-. ])?\d{3}[-. ]\d{3}[-. ]\d{4}(?![\d-]|\.\d)"
+             r"|0(?!\d[-/ ]\d\d[-/ ]\d{4}(?!\d))\d{1,4}[ /-]\d(?:[ -]?\d){5,8}(?![\d-]|\.\d))")
+
 #: Patterns by kind; where two match at one place, the first counts.  A secret
 #: has a letter or digit: one masked by asterisks tells nothing.
 PATTERNS = {
     "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+@(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": r"AKIA[0-9A-Z]{16}|(?<=[=:\"'] ?)(?<=\b(?:password|passwd|secret|token|api_key) ?[=:] ?[\"']?)(?=[^\s\"'=:]*[\p{L}\p{N}])[^\s\"'=:]{8,}",
+    "secret": rf"AKIA[0-9A-Z]{{16}}|(?<=[=:\"'] ?)(?<={_SECRET}[\"']? ?[=:] ?[\"']?)"
+              r"(?=[^\s\"'=:]*[\p{L}\p{N}])[^\s\"'=:]{8,}",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
-    "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|" + _NATIONAL,
     "number": r"(?<![\d.,-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "male": _named(_MALE),
     "female": _named(_FEMALE),
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: Kinds that are searched for only in texts that hold one of some strings, or a digit.
+#: Kinds that are searched for only in texts that hold one of some strings, or
+#: match a pattern.
 HINTS = {
     ("email",): ["@"],
-    ("secret",): ["AKIA", "password", "passwd", "secret", "token", "api_key"],
-    ("ip", "phone", "number"): [],
+    ("secret",): f"AKIA|{_SECRET}",
+    ("ip", "phone", "number"): "[0-9]",
     ("male", "female"): [f"{title}{end}" for title in f"{_MALE}|{_FEMALE}".split("|") for end in (" ", ". ")],
 }
 
@@ -115,12 +124,12 @@ def find_entities(text: Column) -> Column:
         values = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), 0)
         return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
 
-    def hinted(strings: list[str]) -> Column:
-        return reduce(or_, [text.contains(s) for s in strings]) if strings else text.rlike("[0-9]")
+    def hinted(hint: list[str] | str) -> Column:
+        return text.rlike(hint) if isinstance(hint, str) else reduce(or_, [text.contains(s) for s in hint])
 
     none = F.array().cast("array<struct<kind: string, value: string>>")
-    return F.array_distinct(F.concat(*[F.when(hinted(strings), F.concat(*map(of, kinds))).otherwise(none)
-                                       for kinds, strings in HINTS.items()]))
+    return F.array_distinct(F.concat(*[F.when(hinted(hint), F.concat(*map(of, kinds))).otherwise(none)
+                                       for kinds, hint in HINTS.items()]))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:

@@ -181,3 +181,16 @@ def test_masked_secrets_end(spark):
     found = [r.text for r in pii.replace_entities(docs, "key").orderBy("doc_id").collect()]
     assert found[0] == texts[0]
     assert len(set(found)) == len(texts) and not set(found[1:]) & set(texts)
+
+
+def test_secrets_and_phone_numbers_in_other_spellings(spark):
+    # Secrets and phone numbers made up for the test.
+    private = [('TOKEN = "', "9f8e7d6c5b"), ("DB_PASSWORD=", "hunter2hunter2"), ("auth_token=", "abcdef123456"),
+               ("Api_Key: ", "k3k3k3k3k3"), ('{"clientSecret": "', "s5s5s5s5s5"), ("call ", "212-555-0101"),
+               ("call ", "212.555.0102"), ("call ", "1-212-555-0103"), ("Tel. ", "030 1234567"), ("tél. ", "01 23 45 67 89")]
+    plain = ["on 01-02-2023 12:30", "from 2023-01-02 to 2023-02-03", "version 1.2.3", "1,200 and 3,400", "a token of thanks"]
+    docs = spark.createDataFrame(list(enumerate([a + b for a, b in private] + plain)), "doc_id long, text string")
+    found = [r.text for r in pii.replace_entities(docs, "key").orderBy("doc_id").collect()]
+    for (before, value), text in zip(private, found):
+        assert text.startswith(before) and len(text) == len(before + value) and value not in text
+    assert found[len(private):] == plain
