@@ -1,8 +1,10 @@
 """Removal of passages that repeat across documents, by windows of lines.
 
-Every three consecutive lines are hashed.  A window seen before, anywhere in
-the corpus, is a repeat; the lines it covers are removed from the later
-document, and overlapping windows merge into whole passages.
+Lines of over 50 words are cut into sentences.  Every three consecutive pieces
+are hashed, or fewer if these have over 50 words; a text too short for that is
+one window.  A window seen before, anywhere in the corpus, is a repeat; the
+pieces it covers are removed from the later document, and overlapping windows
+merge into whole passages.
 """
 
 from __future__ import annotations
@@ -13,64 +15,88 @@ from pyspark.sql import functions as F
 from quipu.session import materialize
 
 WINDOW = 3
+#: More words than this are compared without further lines.
+WORDS = 50
+#: Where a sentence ends; the space stays with it.
+_SENTENCE_END = r"(?<=[.!?…] )|(?<=[。！？])"
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _worded(lines: Column) -> Column:
-    """Positions of the lines that are not blank."""
-    numbered = F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i))
-    return F.filter(numbered, lambda i: i.isNotNull())
+def _words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\S+"))
+
+
+def _pieces(line: Column) -> Column:
+    return F.when(_words(line) > WORDS, F.split(line, _SENTENCE_END, -1)).otherwise(F.array(line))
+
+
+def _number(line: Column, piece: Column) -> Column:
+    """One number for a piece of a line, in the order of the text."""
+    return F.shiftleft(line.cast("long"), 32) + piece
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document (doc_id and the hash of its text): the windows that stand
-    earlier in the corpus, by the place of their first line among its lines
-    that are not blank.
+    """Per document (doc_id and the hash of its text): the numbers of the
+    pieces in windows that stand earlier in the corpus.
 
     Documents are ordered by id, then by the hash of their text.
     """
-    lines = F.filter(F.transform(_lines(F.col("text")), F.trim), lambda line: line != "")
-    hashed = docs.where(F.col("text").contains("\n")).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.transform(lines, lambda line: F.xxhash64(line)).alias("h"))
-    starts = F.sequence(F.lit(1), F.size("h") - window + 1)
-    joined = F.transform(starts, lambda i: F.xxhash64(*[F.element_at("h", i + k) for k in range(window)]))
-    windows = materialize(hashed.where(F.size("h") >= window)
-                          .select("doc_id", "text_hash", F.posexplode(joined).alias("place", "window")))
-    where = F.struct("doc_id", "text_hash", "place")
+    numbered = F.flatten(F.transform(_lines(F.col("text")), lambda line, i: F.transform(
+        _pieces(line), lambda piece, k: F.struct(_number(i, k).alias("number"), F.trim(piece).alias("text")))))
+    hashed = F.transform(F.filter(numbered, lambda p: p["text"] != ""), lambda p: F.struct(
+        p["number"].alias("number"), F.xxhash64(p["text"]).alias("hash"), _words(p["text"]).alias("words")))
+    pieces = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), hashed.alias("p"))
+
+    def run(i: Column) -> Column:
+        words, size = F.get("p", i)["words"], F.when(F.get("p", i)["words"] > WORDS, 1)
+        for k in range(1, window):
+            words = words + F.get("p", i + k)["words"]
+            size = size.when(words > WORDS, k + 1)
+        size = size.when(i + window <= F.size("p"), window).when(i == 0, F.size("p"))
+        return F.slice("p", i + 1, size)
+
+    runs = pieces.where(F.size("p") > 0).select("doc_id", "text_hash", F.explode(
+        F.transform(F.sequence(F.lit(0), F.size("p") - 1), run)).alias("run")).where("run is not null")
+    windows = materialize(runs.select("doc_id", "text_hash", F.col("run.number").alias("numbers"), F.xxhash64("run.hash").alias("window")))
+    where = F.struct("doc_id", "text_hash", F.get("numbers", F.lit(0)).alias("place"))
     # Stored, so that the join sees its size and can split a window with many copies.
     first = materialize(windows.groupBy("window").agg(F.min(where).alias("first"), F.count("*").alias("n"))
                         .where("n > 1").select("window", "first"))
     return (windows.join(first, "window").where(where > F.col("first"))
-            .groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")))
+            .groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_set("numbers"))).alias("numbers")))
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents with repeated passages cut from their text, and
-    ``lines_removed``.
+    ``lines_removed``, the number of lines that lost text.
 
     A passage stays where it first stands.  Blank lines and the white space
-    around lines play no part in the comparison; texts of fewer than
-    ``window`` lines, empty and null texts stay as they are.  Rows that agree
-    in id and text count as one document and are all treated alike.  A text
-    may lose all its lines and is then empty.  Other columns pass unchanged.
+    around lines play no part in the comparison; a text of fewer than
+    ``window`` lines and at most 50 words is compared as a whole.  Empty and
+    null texts stay as they are.  Rows that agree in id and text count as one
+    document and are all treated alike.  A text may lose all its lines and is
+    then empty.  Other columns pass unchanged.
     """
-    places = repeated_windows(docs.select("doc_id", "text"), window).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "places")
+    repeated = repeated_windows(docs.select("doc_id", "text"), window).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("numbers").alias("covered"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_own_id"), F.xxhash64("text").alias("_own_hash"))
-    joined = rows.join(places, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_hash") == F.col("_hash")), "left")
-    lines = _lines(F.col("doc.text"))
-    covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.slice(_worded(lines), p + 1, window))))
-    split = joined.withColumn("covered", F.when(F.col("places").isNotNull(), covered))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    joined = rows.join(repeated, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_hash") == F.col("_hash")), "left")
+    touched = F.array_distinct(F.transform("covered", lambda number: F.shiftright(number, 32)))
+
+    def rest(line: Column, i: Column) -> Column:
+        """What stays of a line, null if nothing does."""
+        left = F.array_join(F.filter(_pieces(line), lambda _, k: ~F.array_contains("covered", _number(i, k))), "")
+        return F.when(~F.array_contains("touched", i.cast("long")), line).when(F.trim(left) != "", left)
+
+    text = F.array_join(F.transform(_lines(F.col("doc.text")), rest), "\n")
     columns = [c for c in docs.columns if c != "lines_removed"]
-    return split.select(
+    return joined.withColumn("touched", touched).select(
         *[F.when(F.col("covered").isNotNull(), text).otherwise(F.col("doc.text")).alias(c) if c == "text"
           else F.col("doc")[c].alias(c) for c in columns],
-        F.coalesce(F.size("covered"), F.lit(0)).alias("lines_removed"))
+        F.coalesce(F.size("touched"), F.lit(0)).alias("lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:

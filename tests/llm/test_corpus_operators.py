@@ -94,6 +94,17 @@ def test_repeated_passages_stay_once(spark):
     assert found == {1: (f"own\n{passage}", 0), 2: ("other", 4), 3: ("first line\nsecond line", 0), 4: (None, 0), 5: ("", 0)}
 
 
+def test_long_passages_in_few_lines_and_short_copies_stay_once(spark):
+    long, half, other = _prose(20, 60), _prose(21, 30), _prose(22, 30)
+    sentences = " ".join(f"{_prose(23 + k, 15)}." for k in range(4))
+    texts = [f"{long}\nown", f"new\n\n{long}", f"{half}\n{other}", f"{half}\n{other}\nend", "a short text", "a short text",
+             f"Before it. {sentences} After it.", f"top\nAhead. {sentences} Behind.\nlast"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r.text, r.lines_removed) for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert found == [(texts[0], 0), ("new\n", 1), (texts[2], 0), ("end", 2), (texts[4], 0), ("", 1),
+                     (texts[6], 0), ("top\nAhead. Behind.\nlast", 1)]
+
+
 def test_benchmark_windows_in_one_or_more_blocks(spark, docs):
     text = _prose(5)
     items = spark.createDataFrame([(1, text[20:300]), (2, "ONE"), (3, None), (4, "")], "item_id long, text string")
