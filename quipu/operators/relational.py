@@ -3,7 +3,7 @@ stacking, overlays, calendars."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,17 @@ def enrich(fact: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str] | C
     return out
 
 
+def key_or_own(key: str, *row_id: str) -> Column:
+    """A join key for rows of which many name no partner.
+
+    Null and empty keys match nothing, yet as equal values they would all be
+    shuffled to one task.  Each such row gets a key of its own instead, made
+    of its ``row_id`` behind a character that no document number holds.
+    """
+    own = F.concat(F.lit("\u0001"), *[F.coalesce(F.col(c), F.lit("")) for c in row_id])
+    return F.when(F.col(key) != F.lit(""), F.col(key)).otherwise(own)
+
+
 def keep_members(df: DataFrame, other: DataFrame, keys: Sequence[str] | Column) -> DataFrame:
     """Rows of ``df`` with a match in ``other`` (semi join: never repeats a row)."""
     return df.join(other, on=keys if isinstance(keys, Column) else list(keys), how="left_semi")
@@ -196,3 +207,26 @@ def attach_constant(df: DataFrame, dim: DataFrame, predicate: Column) -> DataFra
     side has a proven size."""
     one = dim.where(predicate).limit(1)
     return df.join(F.broadcast(one), how="left")
+
+
+def attach_texts(df: DataFrame, texts: DataFrame, codes: Mapping[str, tuple[str, str]],
+                 country: str = "land1", language: str = "S") -> DataFrame:
+    """Add the text of each code in one language.
+
+    ``codes`` maps a new column to (domain, code column); ``texts`` has one
+    row per domain, country, code and language.  A country's own text beats
+    the one for all countries (country ``''``), even if it is null.  A code
+    without a text in the language gets null: neither another language nor
+    another domain or country fills it.  Each lookup holds one row per code,
+    so rows never multiply.
+    """
+    place = F.coalesce(F.col(country), F.lit(""))
+    for column, (domain, code) in codes.items():
+        lookup = (texts.where((F.col("domain") == domain) & (F.col("spras") == language))
+                  .dropDuplicates(["land1", "code"]).groupBy(F.col("code").alias("__code"))
+                  .agg(F.map_from_entries(F.collect_list(F.struct("land1", "text"))).alias("__texts")))
+        own = F.map_contains_key("__texts", place)
+        df = df.join(lookup, F.col(code) == F.col("__code"), "left").withColumn(
+            column, F.when(own, F.col("__texts")[place]).otherwise(F.col("__texts")[""])) \
+            .drop("__code", "__texts")
+    return df

@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quipu.operators.relational import keep_members
 from quipu.rules.conditions import line_condition_totals
-from quipu.sources.raw import LIVE_CLIENT, live_headers, live_lines, read_raw, scope_to_client
+from quipu.sources.raw import LIVE_CLIENT, distinct_lines, live_headers, live_lines, read_raw, scope_to_client
 
 
 def lines_with_headers(spark: SparkSession, base: str, header_cols: Sequence[str],
-                       valid_date: bool = True, how: str = "inner",
-                       client: str = LIVE_CLIENT) -> DataFrame:
+                       valid_date: bool = True, how: str = "inner", client: str = LIVE_CLIENT,
+                       window: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Distinct live-client lines joined to their header columns.
 
-    ``valid_date`` drops headers dated with the zero sentinel (compared on
-    the raw string so it is pushed to the scan).  The join key (mandt,
-    vbeln) is the partitioning the line de-duplication already produced.
+    ``valid_date`` drops headers dated with the zero sentinel, ``window``
+    those billed outside an inclusive date range; both compare the raw string,
+    which sorts like the date and is pushed to the scan.  With a window the
+    lines are matched with its headers before anything else, so only they are
+    shuffled and de-duplicated.  The join key (mandt, vbeln) is the
+    partitioning the line de-duplication already produced.
     """
     headers = live_headers(spark, base, client)
     if valid_date:
         headers = headers.where(F.col("fkdat") != F.lit("00000000"))
+    if window is not None:
+        first, last = (f"{day:%Y%m%d}" for day in window)
+        headers = headers.where(F.col("fkdat").between(first, last))
     cols = ["mandt", "vbeln"] + [c for c in header_cols if c not in ("mandt", "vbeln")]
-    return live_lines(spark, base, client).join(headers.select(*cols), ["mandt", "vbeln"], how)
+    if window is None:
+        lines = live_lines(spark, base, client)
+    else:
+        items = scope_to_client(read_raw(spark, base, "billing_items"), client)
+        lines = distinct_lines(keep_members(items, headers.select("mandt", "vbeln"), ["mandt", "vbeln"]))
+    return lines.join(headers.select(*cols), ["mandt", "vbeln"], how)
 
 
 def with_line_costs(spark: SparkSession, base: str, lines: DataFrame,
@@ -34,3 +47,18 @@ def with_line_costs(spark: SparkSession, base: str, lines: DataFrame,
     totals = line_condition_totals(conds, live_headers(spark, base, client))
     return lines.join(totals, ["mandt", "vbeln", "posnr"], "left")
 
+
+def live_texts(spark: SparkSession, base: str, client: str = LIVE_CLIENT) -> DataFrame:
+    """Texts of codes, of the live client."""
+    return scope_to_client(read_raw(spark, base, "code_texts"), client)
+
+
+def live_order_lines(spark: SparkSession, base: str, client: str = LIVE_CLIENT) -> DataFrame:
+    """Distinct order lines of the live client."""
+    return distinct_lines(scope_to_client(read_raw(spark, base, "order_items"), client))
+
+
+def staff(spark: SparkSession, base: str) -> DataFrame:
+    """(pernr, seller): personnel numbers and tax ids of the sales staff."""
+    return live_texts(spark, base).where(F.col("domain") == "STAFF").groupBy(F.col("code").alias("pernr")) \
+        .agg(F.min("text").alias("seller"))

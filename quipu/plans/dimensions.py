@@ -1,14 +1,19 @@
-"""Dimension builds: exchange rates, daily floor area, best prices."""
+"""Dimension builds: exchange rates, daily floor area, best prices, countries,
+storage locations, geography."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from quipu.functions.dates import decode_inverted_date, month_from_parts
-from quipu.operators.relational import calendar_spine, monthly_to_daily, overlay, stack
+from quipu.functions.text import clean_text
+from quipu.operators.relational import calendar_spine, join_hierarchy, monthly_to_daily, overlay, stack
 from quipu.operators.tables import ensure_table, read_back, replace_partition
+from quipu.plans.common import live_texts
 from quipu.session import new_location
 from quipu.sources.raw import LIVE_CLIENT, read_raw
 
@@ -213,3 +218,42 @@ def build_storage_locations(spark: SparkSession, base: str, target: str | None =
     for slice_value in sorted(set(COUNTRY_SLICE.values())):
         replace_slice(dim.where(F.col("etlSourceDatabase") == slice_value), target, slice_value)
     return read_back(spark, target, dim.schema).select(*dim.columns)
+
+
+def geography(spark: SparkSession, base: str, country: str = "EC", stray: Sequence[str] = ("’A", "’U")) -> DataFrame:
+    """Country, province and city, one row per city, with Spanish names.
+
+    Province names are upper-cased and lose the ``stray`` marks of a wrong
+    encoding.  Cities of an unknown province are dropped.
+    """
+    texts = live_texts(spark, base).where((F.col("spras") == "S") & (F.col("land1") == country)) \
+        .dropDuplicates(["domain", "code"])
+
+    def level(domain: str, code: str, name: str, *more: Column) -> DataFrame:
+        return texts.where(F.col("domain") == domain).select(F.col("code").alias(code), F.col("text").alias(name), *more)
+
+    provinces = level("PROVINCE", "geoCodProvincia", "geoProvincia", F.col("land1").alias("geoCodPais")) \
+        .withColumn("geoProvincia", clean_text("geoProvincia", stray))
+    return join_hierarchy([
+        (level("COUNTRY", "geoCodPais", "geoDescPais"), []), (provinces, ["geoCodPais"]),
+        (level("CITY", "geoCodCiudad", "geoCiudad", F.col("parent").alias("geoCodProvincia")), ["geoCodProvincia"]),
+    ]).select("geoCodPais", "geoDescPais", "geoCodProvincia", "geoProvincia", "geoCodCiudad", "geoCiudad",
+              F.lit(country).alias("etlSourceDatabase"))
+
+
+def build_geography(spark: SparkSession, base: str, target: str | None = None, country: str = "EC") -> DataFrame:
+    """Geography dimension written to its slice and read back."""
+    target = target or new_location(spark, "cat_geografica")
+    dim = geography(spark, base, country)
+    replace_slice(dim, target, country)
+    return read_back(spark, target, dim.schema).select(*dim.columns)
+
+
+BUILD_GEOGRAPHY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM code_texts WHERE mandt = '300' AND spras = 'S' AND land1 = 'EC')
+SELECT n.code AS geoCodPais, n.text AS geoDescPais, p.code AS geoCodProvincia,
+  trim(replace(replace(upper(p.text), '’A', ''), '’U', '')) AS geoProvincia, c.code AS geoCodCiudad, c.text AS geoCiudad,
+  'EC' AS etlSourceDatabase
+FROM t n JOIN t p ON p.domain = 'PROVINCE' JOIN t c ON c.domain = 'CITY' AND c.parent = p.code
+WHERE n.domain = 'COUNTRY' AND n.code = 'EC'
+"""

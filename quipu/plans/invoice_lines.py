@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from quipu.functions.dates import decode_date, decode_inverted_date, decode_time
 from quipu.functions.text import drop_last_char, empty_to_null, first_char_code
-from quipu.operators.relational import recode
+from quipu.operators.relational import key_or_own, recode
 from quipu.plans.common import lines_with_headers, with_line_costs
 from quipu.rules.config import (
     RAW_NET_TYPE_EC,
@@ -27,7 +27,7 @@ from quipu.rules.config import (
     WHOLESALE_PLANT_PREFIXES,
     WHOLESALE_TYPES,
 )
-from quipu.rules.signs import attach_sign_rules, force_sign, multiply_sign, sign_ec, sign_pe_bo
+from quipu.rules.signs import attach_sign_rules, cost_probe, force_sign, multiply_sign, sign_ec, sign_pe_bo
 from quipu.sources.raw import LIVE_CLIENT, live_lines, read_raw, scope_to_client
 
 
@@ -138,7 +138,7 @@ def signed_net_and_cost(spark: SparkSession, base: str) -> DataFrame:
            .when(pe_bo, multiply_sign("netwr", "ind_value", "doc_kind")))
     signed_cost = (F.when(ec, force_sign(cost, "ind_value"))
                    .when(pe_bo & ~F.col("has_rule"), cost)
-                   .when(pe_bo, cost * F.col("ind_value")))
+                   .when(pe_bo, multiply_sign(cost, "ind_value", "doc_kind", cost_probe())))
     return x.select(
         "vbeln", "posnr", "land1", "fkart",
         F.trunc(decode_date("fkdat"), "month").alias("mes"),
@@ -159,12 +159,13 @@ def net_sales_margin_monthly(spark: SparkSession, base: str) -> DataFrame:
 NET_SALES_MARGIN_MONTHLY_SQL = f"""
 WITH l AS (SELECT DISTINCT * FROM billing_items WHERE mandt = '300'),
 h AS (SELECT * FROM billing_docs WHERE mandt = '300' AND fkdat <> '00000000'),
-c AS (SELECT knumv, kposn, sum(CASE WHEN kschl = 'VPRS' THEN kwert END) AS vprs
+c AS (SELECT knumv, kposn, sum(CASE WHEN kschl = 'VPRS' THEN kwert END) AS vprs,
+        sum(CASE WHEN kschl = 'VPRS' THEN kwert_k END) AS vprs_k
       FROM pricing_conds WHERE mandt = '300' GROUP BY knumv, kposn),
 r AS (SELECT DISTINCT country, fkart, ind_value, doc_kind FROM sign_rules),
 x AS (
   SELECT h.land1, h.fkart, date_trunc('month', try_strptime(h.fkdat, '%Y%m%d'))::DATE AS mes,
-         l.netwr, coalesce(c.vprs, 0) AS cost, r.ind_value, r.doc_kind, r.country IS NOT NULL AS has_rule
+         l.netwr, coalesce(c.vprs, 0) AS cost, CASE h.land1 WHEN 'PE' THEN c.vprs_k ELSE c.vprs END AS probe, r.ind_value, r.doc_kind, r.country IS NOT NULL AS has_rule
   FROM l JOIN h ON l.vbeln = h.vbeln AND l.mandt = h.mandt
   LEFT JOIN c ON c.knumv = h.knumv AND c.kposn = l.posnr
   LEFT JOIN r ON r.country = h.land1 AND r.fkart = h.fkart),
@@ -179,7 +180,7 @@ s AS (
     coalesce(CASE
       WHEN land1 = 'EC' THEN CASE WHEN ind_value = 0 THEN 0 WHEN ind_value < 0 THEN -abs(cost) ELSE abs(cost) END
       WHEN land1 IN ('PE', 'BO') AND NOT has_rule THEN cost
-      WHEN land1 IN ('PE', 'BO') THEN cost * ind_value
+      WHEN land1 IN ('PE', 'BO') THEN CASE WHEN probe < 0 AND ind_value < 0 AND coalesce(doc_kind, '') <> 'N' THEN cost ELSE cost * ind_value END
     END, 0) AS cost
   FROM x)
 SELECT mes, land1, CAST(sum(net) AS DECIMAL(38,2)) AS net, CAST(sum(cost) AS DECIMAL(38,2)) AS cost,
@@ -400,7 +401,8 @@ def dual_date_returns(spark: SparkSession, base: str) -> DataFrame:
     lines = lines_with_headers(spark, base, ["fkart", "land1", "fkdat"])
     orders = read_raw(spark, base, "sales_orders").select(
         F.col("vbeln").alias("__order"), decode_date("erdat").alias("order_date"))
-    x = lines.join(orders, F.col("aubel") == F.col("__order"), "left") \
+    x = lines.withColumn("__key", key_or_own("aubel", "vbeln", "posnr")) \
+        .join(orders, F.col("__key") == F.col("__order"), "left") \
         .withColumn("fecha", decode_date("fkdat"))
     out = date_returns_twice(x, "order_date", "fecha", return_flags())
     return out.select("vbeln", "posnr", "fecha", "flag_devolucion", "fecha_ref")
@@ -509,7 +511,8 @@ def link_invoice_to_order(spark: SparkSession, base: str) -> DataFrame:
         F.col("zzestado").alias("codEstadoDocumentoPedido"),
         F.col("vtweg").alias("canalPedido"))
     lines = live_lines(spark, base).withColumn("docPedido", empty_to_null("aubel"))
-    x = lines.join(orders, F.col("docPedido") == F.col("__order"), "left")
+    x = lines.withColumn("__key", key_or_own("aubel", "vbeln", "posnr")) \
+        .join(orders, F.col("__key") == F.col("__order"), "left")
     return x.select("vbeln", "posnr", "docPedido", "fechaCreacionPedido",
                     "codEstadoDocumentoPedido", "canalPedido")
 

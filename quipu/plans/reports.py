@@ -262,12 +262,13 @@ def margin_by_brand_monthly(spark: SparkSession, base: str) -> DataFrame:
 MARGIN_BY_BRAND_MONTHLY_SQL = """
 WITH l AS (SELECT DISTINCT * FROM billing_items WHERE mandt = '300'),
 h AS (SELECT * FROM billing_docs WHERE mandt = '300' AND fkdat <> '00000000'),
-c AS (SELECT knumv, kposn, sum(CASE WHEN kschl = 'VPRS' THEN kwert END) AS vprs
+c AS (SELECT knumv, kposn, sum(CASE WHEN kschl = 'VPRS' THEN kwert END) AS vprs,
+        sum(CASE WHEN kschl = 'VPRS' THEN kwert_k END) AS vprs_k
       FROM pricing_conds WHERE mandt = '300' GROUP BY knumv, kposn),
 r AS (SELECT DISTINCT country, fkart, ind_value, doc_kind FROM sign_rules),
 x AS (
   SELECT h.land1, h.fkart, l.matnr, date_trunc('month', try_strptime(h.fkdat, '%Y%m%d'))::DATE AS mes,
-         l.netwr, coalesce(c.vprs, 0) AS cost, r.ind_value, r.doc_kind, r.country IS NOT NULL AS has_rule
+         l.netwr, coalesce(c.vprs, 0) AS cost, CASE h.land1 WHEN 'PE' THEN c.vprs_k ELSE c.vprs END AS probe, r.ind_value, r.doc_kind, r.country IS NOT NULL AS has_rule
   FROM l JOIN h ON l.vbeln = h.vbeln AND l.mandt = h.mandt
   LEFT JOIN c ON c.knumv = h.knumv AND c.kposn = l.posnr
   LEFT JOIN r ON r.country = h.land1 AND r.fkart = h.fkart),
@@ -282,7 +283,7 @@ s AS (
     coalesce(CASE
       WHEN land1 = 'EC' THEN CASE WHEN ind_value = 0 THEN 0 WHEN ind_value < 0 THEN -abs(cost) ELSE abs(cost) END
       WHEN land1 IN ('PE', 'BO') AND NOT has_rule THEN cost
-      WHEN land1 IN ('PE', 'BO') THEN cost * ind_value
+      WHEN land1 IN ('PE', 'BO') THEN CASE WHEN probe < 0 AND ind_value < 0 AND coalesce(doc_kind, '') <> 'N' THEN cost ELSE cost * ind_value END
     END, 0) AS cost
   FROM x)
 SELECT s.land1, m.brand, s.mes, CAST(sum(net) AS DECIMAL(38,2)) AS net, CAST(sum(cost) AS DECIMAL(38,2)) AS cost,

@@ -23,6 +23,10 @@ WHOLESALE_PLANT_PREFIXES = ("CP", "CF", "CT", "CV")
 
 WEB_CHANNEL = "50"
 WALK_IN_CUSTOMER = "9999999999"
+# Account group of one-time customers.
+ONE_TIME_GROUP = "ZCDT"
+# Ledger accounts that hold costs begin with this digit.
+COST_ACCOUNTS = "5"
 # Ecuadorian invoice type whose net value is published unsigned.
 RAW_NET_TYPE_EC = "ZTKF"
 # Product groups whose cost is repaired (goods); other groups are services

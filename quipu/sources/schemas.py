@@ -9,6 +9,7 @@ timestamps.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DecimalType,
     IntegerType,
     LongType,
@@ -30,6 +31,10 @@ def _strings(*names: str) -> list[tuple[str, object]]:
     return [(n, StringType()) for n in names]
 
 
+_ADDRESS = _strings("first_name", "last_name", "province", "city", "district", "street", "street_number",
+                    "phone", "email", "postal_code")
+_TARIFF = [*_strings("zone", "mode_name"), ("min_days", IntegerType()), ("max_days", IntegerType()), ("fee", MONEY)]
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "sales_orders": _schema(
         *_strings("vbeln", "mandt", "erdat", "erzet", "auart", "vtweg", "zzestado",
@@ -51,7 +56,25 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "order_items": _schema(
         *_strings("vbeln", "posnr", "mandt", "matnr", "werks"),
         ("kwmeng", QTY), ("netwr", MONEY), ("mwsbp", MONEY), ("wavwr", MONEY), ("abgru", StringType()),
+        ("packing", ArrayType(_schema(*_strings("erdat", "start_time", "end_time")))),
+        ("transport", ArrayType(_schema(*_strings("kind", "erdat", "start_time", "waybill", "carrier")))),
+        ("ledger", ArrayType(_schema(*_strings("matnr", "werks", "hkont"), ("dmbtr", MONEY)))),
+        ("partners", ArrayType(_schema(*_strings("parvw", "pernr")))),
+    ),
+    "billing_terms": _schema(
+        *_strings("vbeln", "mandt", "zterm", "zlsch", "vbtyp", "ktokd", "stcd1"),
+        ("tills", ArrayType(_schema(*_strings("xblnr_a", "zid", "zpoestado")))),
+        ("sellers", ArrayType(_schema(*_strings("posnr", "werks", "seller")))),
+    ),
+    "code_texts": _schema(*_strings("domain", "mandt", "land1", "code", "spras", "text", "parent")),
+    "web_orders": _schema(
+        *_strings("code", "status"), ("created", TimestampNTZType()), ("mode", StringType()),
+        ("customer", _schema(*_strings("name", "doc_number", "phone", "email"))),
+        ("address", _schema(("doc_number", StringType()), *_ADDRESS)),
+        ("store", _schema(*_strings("store_code", "display_name"), *_ADDRESS)),
+        ("city_tariff", _schema(*_TARIFF)), ("district_tariff", _schema(*_TARIFF)),
     ),
+    "web_costs": _schema(*_strings("land1", "matnr", "fecha"), ("costo", MONEY), ("fuente", StringType())),
     "pricing_conds": _schema(
         *_strings("knumv", "kposn", "mandt", "kschl"),
         ("kwert", MONEY), ("kwert_k", MONEY), ("waers", StringType()),
@@ -99,4 +122,7 @@ RAW_KEYS: dict[str, tuple[str, ...]] = {
     "sales_orders": ("vbeln",),
     "billing_docs": ("vbeln",),
     "materials": ("matnr",),
+    "billing_terms": ("vbeln",),
+    "code_texts": ("domain", "mandt", "land1", "code", "spras"),
+    "web_orders": ("code",),
 }

@@ -13,7 +13,7 @@ import duckdb
 
 TABLES = ("sales_orders", "order_items", "billing_docs", "billing_items", "pricing_conds", "goods_moves",
           "gateway_payments", "materials", "material_prices", "sign_rules", "fx_rates",
-          "store_area")
+          "store_area", "billing_terms", "code_texts", "web_orders", "web_costs")
 
 
 def data_dir(name: str) -> str:

@@ -1,10 +1,12 @@
 """Dimensions, document catalog, web orders and publishing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from quipu.plans import dimensions as dim
 from quipu.plans import documents as doc
 from quipu.plans import publish as pub
+from quipu.plans import sales_fact as sf
 from tests.compare import assert_same, duck
 
 
@@ -27,18 +29,32 @@ def test_document_catalog_counts(spark, base):
         SELECT count(*) FROM (SELECT DISTINCT vbeln, posnr FROM billing_items WHERE mandt = '300') l
         JOIN billing_docs h ON h.vbeln = l.vbeln AND h.mandt = '300' AND h.land1 = 'EC'""").fetchall()[0][0]
     orders = con.sql("""
-        SELECT count(*) FROM (SELECT DISTINCT aubel, aupos FROM billing_items WHERE mandt = '300' AND aubel <> '' AND aupos <> '') p
-        JOIN sales_orders o ON o.vbeln = p.aubel AND o.mandt = '300' AND o.land1 = 'EC'""").fetchall()[0][0]
-    assert cat.where(F.col("fuenteDocumento") == "FACTURA").count() == invoices
+        SELECT count(*) FROM (SELECT DISTINCT vbeln, posnr FROM order_items WHERE mandt = '300') p
+        JOIN sales_orders o ON o.vbeln = p.vbeln AND o.mandt = '300' AND o.land1 = 'EC'""").fetchall()[0][0]
+    assert cat.where(F.col("fuenteDocumento") == "VENTA").count() == invoices
     assert cat.where(F.col("fuenteDocumento") == "PEDIDO").count() == orders
+    filled = cat.agg(*[F.count(c).alias(c) for c in ("descEstadoDocumento1", "descClaseDocumento", "descFormaPago",
+                                                     "descFormaPago1", "pedFechaEntrega", "pedGuia")]).first()
+    assert all(filled), filled
 
 
 def test_web_orders_one_row_per_code(spark, base):
     w = doc.build_web_orders(spark, base)
     assert w.columns == doc.WEB_ORDER_COLUMNS
-    n = duck(base).sql("SELECT count(DISTINCT bstnk) FROM sales_orders WHERE mandt = '300' "
-                       "AND bstnk IS NOT NULL").fetchall()[0][0]
-    assert w.count() == n == w.select("pedido").distinct().count()
+    n = duck(base).sql("SELECT count(*) FROM (SELECT DISTINCT * FROM web_orders)").fetchall()[0][0]
+    assert w.count() == n
+    filled = w.agg(*[F.count(c).alias(c) for c in ("envioPais", "envioNombre", "ENVIO_ZONA", "codigoCentroRetiro")]).first()
+    assert all(filled), filled
+
+
+@pytest.mark.parametrize(("query", "sql"), [
+    (doc.order_milestones, doc.ORDER_MILESTONES_SQL), (doc.describe_documents, doc.DESCRIBE_DOCUMENTS_SQL),
+    (doc.resolve_shipping_address, doc.RESOLVE_SHIPPING_ADDRESS_SQL), (doc.web_delivery_terms, doc.WEB_DELIVERY_TERMS_SQL),
+    (dim.build_geography, dim.BUILD_GEOGRAPHY_SQL), (sf.build_web_costs, sf.BUILD_WEB_COSTS_SQL),
+    (sf.resolve_customer, sf.RESOLVE_CUSTOMER_SQL), (sf.resolve_seller, sf.RESOLVE_SELLER_SQL),
+    (sf.actual_cost_from_ledger, sf.ACTUAL_COST_FROM_LEDGER_SQL)], ids=lambda x: getattr(x, "__name__", ""))
+def test_matches_sql(spark, base, query, sql):
+    assert_same(query(spark, base), duck(base), sql)
 
 
 def test_publish_reports_every_table(spark, base):

@@ -141,7 +141,6 @@ def test_row_level_updates(spark):
 def test_small_operators(spark):
     from quipu.functions.crypto import encrypt, on_plaintext
     from quipu.functions.text import clean_text
-    from quipu.rules.costs import web_cost_sources
 
     df = spark.createDataFrame([("9999999999", "x", "provincia de Pichincha "), ("1", "y", None)],
                                "kunag string, v string, p string")
@@ -169,11 +168,6 @@ def test_small_operators(spark):
     one = rel.attach_constant(left, country, F.col("c") == "EC").collect()
     assert [row.n for row in one] == [1, 1]
 
-    cur = spark.createDataFrame([("m1", "EC", D("2")), ("m1", "EC", D("3"))], "matnr string, land1 string, cost decimal(10,2)")
-    hist = spark.createDataFrame([("m1", "EC", D("9")), ("m2", "EC", D("4"))], "matnr string, land1 string, cost decimal(10,2)")
-    got = {row.matnr: row.cost for row in web_cost_sources(cur, hist).collect()}
-    assert got == {"m1": D("3"), "m2": D("4")}
-
 
 def test_enrich_keeps_the_fact_rows(spark):
     fact = spark.createDataFrame([("m1", 1), ("m2", 2), (None, 3)], "matnr string, q int")
