@@ -62,12 +62,18 @@ def export_full(df: DataFrame, sink: str, key: str | bytes | None = None) -> tup
 
 
 def window_predicate(date_col: str, start: dt.date | str | None, end: dt.date | str | None,
-                     slice_col: str | None = None, slice_value: str | None = None) -> F.Column:
+                     slice_col: str | None = None, slice_value: str | None = None,
+                     month_col: str | None = None) -> F.Column:
     """Inclusive date window, optionally restricted to one slice.  A missing
-    bound is an error: a window export must never become a full overwrite."""
+    bound is an error: a window export must never become a full overwrite.
+    With ``month_col``, which holds the first day of the date's month and
+    partitions the table, only the window's months are read."""
     if start in (None, "") or end in (None, ""):
         raise ValueError("a window export needs both a start and an end date")
     pred = F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    if month_col is not None:
+        months = [F.trunc(F.lit(day).cast("date"), "month") for day in (start, end)]
+        pred = pred & F.col(month_col).between(*months)
     if slice_col is not None:
         pred = pred & (F.col(slice_col) == F.lit(slice_value))
     return pred
@@ -76,15 +82,19 @@ def window_predicate(date_col: str, start: dt.date | str | None, end: dt.date |
 def export_window(source: DataFrame, sink: str, date_col: str,
                   start: dt.date | str | None, end: dt.date | str | None,
                   slice_col: str | None = None, slice_value: str | None = None,
-                  partition_by: Sequence[str] = (), key: str | bytes | None = None) -> int:
+                  partition_by: Sequence[str] = (), key: str | bytes | None = None,
+                  month_col: str | None = None) -> int:
     """Delete the window from the sink and append the source's rows in it.
 
     Returns the number of rows appended.  Re-running with the same source
-    leaves the same sink.
+    leaves the same sink.  With ``month_col`` the sink is also partitioned by
+    the month of the date, so an export rewrites the window's months only.
     """
-    pred = window_predicate(date_col, start, end, slice_col, slice_value)
+    pred = window_predicate(date_col, start, end, slice_col, slice_value, month_col)
     spark = source.sparkSession
     out = decrypt_binary_columns(source, key) if key is not None else source
+    if month_col is not None:
+        out, partition_by = out.withColumn(month_col, F.trunc(date_col, "month")), [*partition_by, month_col]
     new = out.where(pred)
     ensure_table(new, sink, partition_by)
     return replace_where(spark, sink, new, pred, partition_by, schema=new.schema)
@@ -103,19 +113,24 @@ def retention_cutoff(today: dt.date | None = None, months: int = 24,
 
 def apply_retention(spark: SparkSession, path: str, date_col: str, schema: StructType,
                     today: dt.date | None = None, months: int = 24,
-                    partition_by: Sequence[str] = ()) -> dt.date:
+                    partition_by: Sequence[str] = (), month_col: str | None = None) -> dt.date:
     """Delete rows dated before the retention cutoff, in place.  Rows with a
-    null date are kept.  Returns the cutoff."""
+    null date are kept.  Returns the cutoff.  With ``month_col`` (see
+    :func:`export_window`) only months before the cutoff are read."""
     cutoff = retention_cutoff(today, months)
     empty = spark.createDataFrame([], schema)
-    replace_where(spark, path, empty, F.col(date_col) < F.lit(cutoff), partition_by, schema)
+    old = F.col(date_col) < F.lit(cutoff)
+    if month_col is not None:
+        old, partition_by = old & (F.col(month_col) < F.lit(cutoff)), [*partition_by, month_col]
+    replace_where(spark, path, empty, old, partition_by, schema)
     return cutoff
 
 
 def purge_window(spark: SparkSession, path: str, date_col: str, start: dt.date, end: dt.date,
-                 schema: StructType, partition_by: Sequence[str] = ()) -> None:
+                 schema: StructType, partition_by: Sequence[str] = (), month_col: str | None = None) -> None:
     """Delete an explicit inclusive date range, in place; null dates stay."""
-    pred = window_predicate(date_col, start, end)
+    pred = window_predicate(date_col, start, end, month_col=month_col)
+    partition_by = partition_by if month_col is None else [*partition_by, month_col]
     replace_where(spark, path, spark.createDataFrame([], schema), pred, partition_by, schema)
 
 

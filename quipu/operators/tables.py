@@ -6,10 +6,11 @@ plain writes:
 * a partition is replaced by overwriting its folder (static partition
   overwrite); an empty input leaves an empty partition;
 * a predicate-scoped replacement stages the new contents of the touched
-  partitions in the work folder, then overwrites exactly those partitions,
-  including the ones that end up empty.  Re-running after a failure
-  recomputes the same result, because the staged content depends only on
-  the target's rows outside the predicate and on the new rows.
+  partitions, notes the swap in a one-row journal beside the table, then
+  overwrites exactly those partitions, including the ones that end up empty.
+  If it is stopped midway, the next change of the table first finishes the
+  noted swap from its staged copy, so no kept row is lost.  One job may change
+  a table at a time.
 
 Row-level helpers (:func:`update_where`, :func:`merge_update`,
 :func:`delete_where`, :func:`conform`) are pure DataFrame transforms so they
@@ -20,10 +21,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 from quipu.session import new_location
 
@@ -62,7 +66,10 @@ def ensure_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table (staging or ledger rebuild)."""
+    """Replace a whole table (staging or ledger rebuild).  A swap that was
+    stopped midway is dropped, as its rows are replaced too."""
+    if _pending_swap(df.sparkSession, path):
+        _note_swap(df.sparkSession, path, None)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -78,6 +85,7 @@ def replace_partition(df: DataFrame, path: str, spec: Mapping[str, object]) -> N
     partition it replaces (Spark refuses to overwrite a path it reads);
     :func:`replace_where` stages its input and has no such limit.
     """
+    finish_swap(df.sparkSession, path)
     check = None
     for column, value in spec.items():
         cond = F.col(column) == F.lit(value)
@@ -113,15 +121,58 @@ def spread_for_write(df: DataFrame, keys: Sequence[str], rows: int, partitions:
     return df.repartition(tasks, *[F.col(k) for k in keys], salt)
 
 
-def _partition_filter(target: DataFrame, keys: Sequence[str], specs: DataFrame) -> DataFrame:
-    """Rows of ``target`` whose partition values appear in ``specs`` (a semi
-    join on null-safe equality against one row per partition, which Spark
-    broadcasts by its measured size)."""
-    cond = None
-    for k in keys:
-        c = F.col(f"t.{k}").eqNullSafe(F.col(f"p.{k}"))
-        cond = c if cond is None else cond & c
-    return target.alias("t").join(specs.alias("p"), cond, "left_semi")
+# --------------------------------------------------------------------------
+# Swaps of partitions
+
+SWAP = "stage string, keys array<string>, emptied array<string>, rows long, partitions long"
+
+
+def _journal(path: str) -> str:
+    return f"{path.rstrip('/')}.swap"
+
+
+def _pending_swap(spark: SparkSession, path: str) -> Row | None:
+    """The swap noted for a table and not finished yet."""
+    try:
+        return spark.read.schema(SWAP).parquet(_journal(path)).first()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _note_swap(spark: SparkSession, path: str, swap: tuple | None) -> None:
+    """Write the journal: one row before a swap, none after it."""
+    spark.createDataFrame([swap] if swap else [], SWAP).coalesce(1).write.mode("overwrite").parquet(_journal(path))
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Carry out the noted swap of a table, if there is one.  Doing so again
+    after a stop gives the same table, because only the staged copy is read."""
+    swap = _pending_swap(spark, path)
+    if swap is None:
+        return
+    content = spark.read.parquet(swap.stage)
+    if not swap["keys"]:
+        content.write.mode("overwrite").parquet(path)
+    else:
+        (spread_for_write(content, swap["keys"], swap.rows, swap.partitions).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*swap["keys"]).parquet(path))
+        for folder in swap.emptied:
+            content.limit(0).drop(*swap["keys"]).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, folder))
+    _note_swap(spark, path, None)
+
+
+def _in_partitions(keys: Sequence[str], specs: set[tuple]) -> Column:
+    """Rows whose partition values appear in ``specs``, or at least each of
+    them in some of its entries.  Plain comparisons with literals, so that
+    the scan lists only the folders named."""
+    cond = F.lit(True)
+    for i, key in enumerate(keys):
+        values = {spec[i] for spec in specs}
+        found = F.col(key).isin([v for v in values if v is not None])
+        cond = cond & (found | F.col(key).isNull() if None in values else found)
+    return cond
 
 
 def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Column,
@@ -133,17 +184,18 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
     copy is validated (a row outside the predicate fails the job before the
     target changes) and is what gets written, so ``new`` may itself read
     the target.  Only partitions that hold matching rows or receive new rows
-    are rewritten; a touched partition left without rows is written empty.
-    Rows where the predicate is null are kept (they do not match).  Returns
-    the number of new rows written.
+    are read and rewritten; a touched partition left without rows is written
+    empty.  Rows where the predicate is null are kept (they do not match).
+    Returns the number of new rows written.
     """
+    finish_swap(spark, path)
     target = read_back(spark, path, schema or new.schema)
     keys = list(partition_by)
     # The staged copy is unpartitioned: its files follow the shape of the
     # computation, not the number of target partitions.
-    stage_new = new_location(spark, "stage-new")
-    new.select(target.columns).write.parquet(stage_new)
-    new_rows = read_back(spark, stage_new, target.schema)
+    stage = new_location(spark, "stage-new")
+    new.select(target.columns).write.parquet(stage)
+    new_rows = read_back(spark, stage, target.schema)
     # One pass over the staged copy gives the row count, the rows outside the
     # predicate and the partitions it fills.
     stats = new_rows.groupBy(*keys).agg(
@@ -157,45 +209,36 @@ def replace_where(spark: SparkSession, path: str, new: DataFrame, predicate: Col
         rewrite_table(spark, path, target.where(~_matches(predicate)).unionByName(new_rows))
         return written
 
-    new_specs = {tuple(r[k] for k in keys) for r in stats}
-    old_specs = {tuple(r) for r in target.where(_matches(predicate)).select(keys).distinct().collect()}
-    touched_specs = sorted(new_specs | old_specs, key=str)
-    if not touched_specs:
+    filled = {tuple(r[k] for k in keys) for r in stats}
+    # The bare predicate, so that its tests of partition columns prune folders.
+    touched = filled | {tuple(r) for r in target.where(predicate).select(keys).distinct().collect()}
+    if not touched:
         return 0
-    key_schema = StructType([target.schema[k] for k in keys])
-    touched = spark.createDataFrame(touched_specs, key_schema)
-    kept = _partition_filter(target.where(~_matches(predicate)), keys, touched)
-    content, present, rows = new_rows, new_specs, written
-    kept_rows = kept.count()
-    if kept_rows:
-        # Existing rows stay in some touched partition: stage the full new
-        # content of those partitions before overwriting them.
-        stage_all = new_location(spark, "stage")
-        kept.unionByName(new_rows).write.parquet(stage_all)
-        content = read_back(spark, stage_all, target.schema)
-        present = {tuple(r) for r in content.select(keys).distinct().collect()}
-        rows += kept_rows
-    (spread_for_write(content, keys, rows, len(present)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
-    empty = target.limit(0).drop(*keys)
-    for spec in touched_specs:
-        if spec not in present:
-            empty.coalesce(1).write.mode("overwrite").parquet(
-                _partition_dir(path, dict(zip(keys, spec))))
+    specs = spark.createDataFrame(list(touched), StructType([target.schema[k] for k in keys]))
+    kept = target.where(_in_partitions(keys, touched) & ~_matches(predicate)).alias("t").join(
+        specs.alias("p"), reduce(and_, [F.col(f"t.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]), "left_semi")
+    # Rows that stay in a touched partition are staged with the new ones.
+    kept.write.mode("append").parquet(stage)
+    counts = {tuple(r[k] for k in keys): r["count"] for r in read_back(spark, stage, target.schema).groupBy(*keys).count().collect()}
+    emptied = [_partition_dir("", dict(zip(keys, spec))) for spec in sorted(touched - set(counts), key=str)]
+    _note_swap(spark, path, (stage, keys, emptied, sum(counts.values()), len(counts)))
+    finish_swap(spark, path)
     return written
 
 
 def rewrite_table(spark: SparkSession, path: str, content: DataFrame) -> None:
     """Replace an unpartitioned table with ``content`` that may read it:
     stage the content first, then overwrite the table from the stage."""
-    staged_path = new_location(spark, "stage")
-    content.write.mode("overwrite").parquet(staged_path)
-    read_back(spark, staged_path, content.schema).write.mode("overwrite").parquet(path)
+    stage = new_location(spark, "stage")
+    content.write.parquet(stage)
+    _note_swap(spark, path, (stage, [], [], 0, 0))
+    finish_swap(spark, path)
 
 
 def append_rows(df: DataFrame, path: str, schema: StructType,
                 partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` by column name; columns it lacks are typed nulls."""
+    finish_swap(df.sparkSession, path)
     writer = conform(df, schema).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -254,9 +297,48 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~_matches(predicate))
 
 
-def cluster_table(df: DataFrame, path: str, cols: Sequence[str], files: int = 4) -> None:
-    """Rewrite a small dimension range-partitioned and sorted on ``cols`` so
-    each file covers a narrow key range and Parquet min/max statistics let
-    scans skip files.  Contents are unchanged."""
-    (df.repartitionByRange(files, *cols).sortWithinPartitions(*cols)
+# Buckets, as a power of two, into which each clustering column is cut.
+CLUSTER_BITS = 6
+ROWS_PER_CLUSTERED_FILE = 1_000_000
+
+
+def _as_number(df: DataFrame, column: str) -> Column:
+    """A number that ascends with the column.  For text it is made of the six
+    bytes after the prefix that all its values share."""
+    if not isinstance(df.schema[column].dataType, StringType):
+        return F.col(column).cast("timestamp").cast("double") if isinstance(df.schema[column].dataType, DateType) \
+            else F.col(column).cast("double")
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    shared = len(os.path.commonprefix([(low or "").encode(), (high or "").encode()]))
+    digits = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), shared + 1, 6)), 12, "0")
+    return F.conv(digits, 16, 10).cast("double")
+
+
+def interleaved(df: DataFrame, cols: Sequence[str], bits: int = CLUSTER_BITS) -> Column:
+    """A sort key in which close rows are close in every one of ``cols``.
+
+    Each column is cut into equally filled buckets, and the bits of the bucket
+    numbers take turns, so a narrow range of the key is narrow in each column.
+    """
+    numbers = {c: _as_number(df, c) for c in cols}
+    steps = [k / (1 << bits) for k in range(1, 1 << bits)]
+    bounds = df.agg(*[F.percentile_approx(n, steps).alias(f"b{i}") for i, n in enumerate(numbers.values())]).first()
+    key = F.lit(0).cast("long")
+    for i, number in enumerate(numbers.values()):
+        limits = sorted(set(bounds[i] or []))
+        bucket = F.size(F.filter(F.lit(limits) if limits else F.array().cast("array<double>"), lambda b: b < number)).cast("long")
+        bucket = F.when(number.isNull(), F.lit(0)).otherwise(bucket)
+        for bit in range(bits):
+            key = key.bitwiseOR(F.shiftleft(F.shiftright(bucket, bit).bitwiseAND(F.lit(1)), bit * len(cols) + i))
+    return key
+
+
+def cluster_table(df: DataFrame, path: str, cols: Sequence[str], files: int | None = None) -> None:
+    """Rewrite a small dimension so that each file covers a narrow range of
+    every column in ``cols`` and Parquet statistics let a filter on any one of
+    them skip files.  Contents are unchanged; ``files`` defaults to one per
+    million rows, four at least."""
+    files = files or max(4, -(-df.count() // ROWS_PER_CLUSTERED_FILE))
+    key = interleaved(df, cols) if len(cols) > 1 else F.col(cols[0])
+    (df.withColumn("__key", key).repartitionByRange(files, "__key").sortWithinPartitions("__key", *cols).drop("__key")
      .write.mode("overwrite").parquet(path))

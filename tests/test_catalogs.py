@@ -1,13 +1,17 @@
 """Dimensions, document catalog, web orders and publishing."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from quipu.plans import common, customers, orders
 from quipu.plans import dimensions as dim
 from quipu.plans import documents as doc
 from quipu.plans import publish as pub
 from quipu.plans import sales_fact as sf
 from tests.compare import assert_same, duck
+from tests.test_plans import plan_text
 
 
 def test_countries(spark, base):
@@ -62,3 +66,22 @@ def test_publish_reports_every_table(spark, base):
     assert set(audit) == {name for name, *_ in pub.MANIFEST}
     assert audit["cat_pais"].rows_written == 3
     assert all(r.rows_written >= 0 for r in audit.values())
+
+
+def test_a_windowed_load_prepares_only_its_lines(spark, base):
+    window = (dt.date(2023, 3, 1), dt.date(2023, 3, 31))
+    for build in (sf.sales_fact_ec, sf.sales_fact_pe):
+        part = build(spark, base, loaded_at=dt.datetime(2025, 1, 1), window=window)
+        whole = build(spark, base, loaded_at=dt.datetime(2025, 1, 1)).where(F.col("fecha").between(*window))
+        assert part.exceptAll(whole).count() == whole.exceptAll(part).count() == 0
+    heads = common.lines_with_headers(spark, base, ["fkdat"], window=window)
+    assert "GreaterThanOrEqual(fkdat,20230301)" in plan_text(heads)
+
+
+@pytest.mark.parametrize(("query", "sql"), [
+    (orders.build_order_fact, orders.BUILD_ORDER_FACT_SQL), (orders.order_backlog, orders.ORDER_BACKLOG_SQL),
+    (orders.delivery_promise_monthly, orders.DELIVERY_PROMISE_MONTHLY_SQL),
+    (customers.customer_retention_cohorts, customers.CUSTOMER_RETENTION_COHORTS_SQL),
+    (customers.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL)], ids=lambda x: getattr(x, "__name__", ""))
+def test_orders_and_customers_match_sql(spark, base, query, sql):
+    assert_same(query(spark, base), duck(base), sql)
