@@ -36,7 +36,9 @@ BROADCAST_ROWS = 500_000
 #: Rows up to which the sketches of nodes left to compare are broadcast.
 BROADCAST_SKETCHES = 200_000
 #: Signatures that a task gathers before it sends them.
-SENT_SIGNATURES = 1 << 20
+SENT_SIGNATURES = 1 << 19
+#: Rows, or pairs of texts, that are handed to Python at once.
+BATCH_ROWS = 200
 #: Comparisons with centres before the rest is compared in pairs.
 STAR_ROUNDS = 2
 
@@ -353,7 +355,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     if percent < 75:
         raise ValueError("signatures are laid out for a similarity of 75 % or more")
-    with small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession, BATCH_ROWS):
         return _grouped(docs.select("doc_id", "text"), percent)
 
 

@@ -17,6 +17,8 @@ from quipu.session import materialize
 WINDOW = 3
 #: More words than this are compared without further lines.
 WORDS = 50
+#: White space that plays no part at either end of a line or sentence.
+_BLANK = " \t\r\f\v\u00a0"
 #: Where a sentence ends; the space stays with it.
 _SENTENCE_END = r"(?<=[.!?…] )|(?<=[。！？])"
 
@@ -25,12 +27,17 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _trim(text: Column) -> Column:
+    return F.trim(text, F.lit(_BLANK))
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"\S+"))
+    """Words of a trimmed text, by the spaces between them."""
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
 
 def _pieces(line: Column) -> Column:
-    return F.when(_words(line) > WORDS, F.split(line, _SENTENCE_END, -1)).otherwise(F.array(line))
+    return F.when(_words(line) > WORDS, F.filter(F.split(line, _SENTENCE_END, -1), lambda piece: piece != "")).otherwise(F.array(line))
 
 
 def _number(line: Column, piece: Column) -> Column:
@@ -45,7 +52,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Documents are ordered by id, then by the hash of their text.
     """
     numbered = F.flatten(F.transform(_lines(F.col("text")), lambda line, i: F.transform(
-        _pieces(line), lambda piece, k: F.struct(_number(i, k).alias("number"), F.trim(piece).alias("text")))))
+        _pieces(line), lambda piece, k: F.struct(_number(i, k).alias("number"), _trim(piece).alias("text")))))
     hashed = F.transform(F.filter(numbered, lambda p: p["text"] != ""), lambda p: F.struct(
         p["number"].alias("number"), F.xxhash64(p["text"]).alias("hash"), _words(p["text"]).alias("words")))
     pieces = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), hashed.alias("p"))
@@ -84,19 +91,21 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("numbers").alias("covered"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_own_id"), F.xxhash64("text").alias("_own_hash"))
     joined = rows.join(repeated, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_hash") == F.col("_hash")), "left")
-    touched = F.array_distinct(F.transform("covered", lambda number: F.shiftright(number, 32)))
-
-    def rest(line: Column, i: Column) -> Column:
-        """What stays of a line, null if nothing does."""
-        left = F.array_join(F.filter(_pieces(line), lambda _, k: ~F.array_contains("covered", _number(i, k))), "")
-        return F.when(~F.array_contains("touched", i.cast("long")), line).when(F.trim(left) != "", left)
-
-    text = F.array_join(F.transform(_lines(F.col("doc.text")), rest), "\n")
+    def line_of(number: Column) -> Column:
+        return F.shiftright(number, 32).cast("int")
+
+    cut = F.col("covered").isNotNull()
+    # Each step is a column of its own, so that no array is built anew for every piece.
+    joined = joined.withColumn("pieces", F.when(cut, F.transform(_lines(F.col("doc.text")), _pieces)))
+    numbers = F.flatten(F.transform("pieces", lambda line, i: F.transform(line, lambda _, k: _number(i, k))))
+    joined = joined.withColumn("left", F.array_except(numbers, F.col("covered")))
+    text = F.array_join(F.transform("left", lambda number, i: F.concat(
+        F.when((i > 0) & (line_of(number) != line_of(F.get("left", i - 1))), "\n").otherwise(""),
+        F.get(F.get("pieces", line_of(number)), number.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")))), "")
     columns = [c for c in docs.columns if c != "lines_removed"]
-    return joined.withColumn("touched", touched).select(
-        *[F.when(F.col("covered").isNotNull(), text).otherwise(F.col("doc.text")).alias(c) if c == "text"
-          else F.col("doc")[c].alias(c) for c in columns],
-        F.coalesce(F.size("touched"), F.lit(0)).alias("lines_removed"))
+    return joined.select(
+        *[F.when(cut, text).otherwise(F.col("doc.text")).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns],
+        F.coalesce(F.size(F.array_distinct(F.transform("covered", line_of))), F.lit(0)).alias("lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -24,6 +24,8 @@ from quipu.llm.batches import small_batches
 from quipu.session import materialize
 
 SEQUENCE = 2048
+#: A text that holds this marker has its single id there, the one after all ranks.
+MARKER = "<|endoftext|>"
 END_OF_TEXT = 0
 #: Different words whose token ids a task remembers.
 REMEMBERED = 800_000
@@ -50,7 +52,8 @@ class WordTokenizer:
 
         rows = [line.split() for line in ranks.splitlines() if line]
         tokens = {base64.b64decode(token): int(rank) for token, rank in rows}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=tokens,
+                                          special_tokens={MARKER: max(tokens.values()) + 1})
         self.bytes = np.zeros(max(tokens.values()) + 1, np.int64)
         self.bytes[list(tokens.values())] = [len(t) for t in tokens]
         self.forget()
@@ -63,13 +66,14 @@ class WordTokenizer:
         """Encodes new words in one text and cuts its ids where words end."""
         # The first word of a text may lack the white space that parts it from
         # the one before, and the last may be white space alone.
-        joined = [k for k, w in enumerate(words) if w[0] <= 32 < w[-1]]
+        joined = [k for k, w in enumerate(words) if w[0] <= 32 < w[-1] and MARKER.encode() not in w
+                  and (w[-1] < 128 or not w.decode()[-1].isspace())]
         alone = sorted(set(range(len(words))) - set(joined))
         ids = np.array(self.encoding.encode_ordinary(b"".join(words[k] for k in joined).decode()), np.uint32)
         ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(words[k]) for k in joined])) + 1
         size = np.zeros(len(words), np.int64)
         size[joined] = np.diff(ends, prepend=0) if joined else 0
-        others = [self.encoding.encode_ordinary(words[k].decode()) for k in alone]
+        others = [self.encoding.encode(words[k].decode(), allowed_special="all") for k in alone]
         size[alone] = [len(o) for o in others]
         order = np.array(joined + alone, np.int64)
         first = np.empty(len(words), np.int64)
@@ -128,14 +132,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> Da
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("array<binary>")
-    def pieces(column: pa.Array) -> pa.Array:
+    def pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         def cut(ids: np.ndarray) -> list[bytes]:
             cuts = [0, *range((len(ids) - 1) % length + 1, len(ids) + 1, length)]
             return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
-        kind = pa.list_(pa.binary())
-        return pa.concat_arrays([pa.array([], kind), *(
-            pa.array(map(cut, texts), kind) for texts in _tokenizer(ranks.value).encode(column))])
+        kind, tokenizer = pa.list_(pa.binary()), _tokenizer(ranks.value)
+        for column in columns:
+            yield pa.concat_arrays([pa.array([], kind), *(pa.array(map(cut, texts), kind) for texts in tokenizer.encode(column))])
+        # The worker lives on, maybe for tasks that need the memory.
+        tokenizer.forget()
 
     rest = [F.col(c) for c in docs.columns if c not in ("text", "piece", "start", "length", "ids")]
     encoded = docs.select(*rest, pieces(F.col("text")).alias("_pieces"))

@@ -33,6 +33,9 @@ _SECRET = "(?i:password|passwd|secret|token|api[_-]?key)"
 _NATIONAL = (r"(?<![\d.,/-])(?:(?:1[-. ])?\d{3}[-. ]\d{3}[-. ]\d{4}(?![\d-]|\.\d)"
              r"|0(?!\d[-/ ]\d\d[-/ ]\d{4}(?!\d))\d{1,4}[ /-]\d(?:[ -]?\d){5,8}(?![\d-]|\.\d))")
 
+#: Years in a row, which look like the groups of a card number.
+_YEARS = r"(?:(?:1[89]|20)\d\d[ -]){2,}(?:1[89]|20)\d\d(?!\d)"
+
 #: Patterns by kind; where two match at one place, the first counts.  A secret
 #: has a letter or digit: one masked by asterisks tells nothing.
 PATTERNS = {
@@ -41,24 +44,21 @@ PATTERNS = {
               r"(?=[^\s\"'=:]*[\p{L}\p{N}])[^\s\"'=:]{8,}",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|" + _NATIONAL,
-    "number": r"(?<![\d.,-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "number": rf"(?<![\d.,-])(?!{_YEARS})\d{{4}}(?:[ -]?\d{{4}}){{2}}[ -]?\d{{1,7}}(?!\d)|(?<![\d-])\d{{3}}-\d{{2}}-\d{{4}}(?![\d-])",
     "male": _named(_MALE),
     "female": _named(_FEMALE),
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: Kinds that are searched for only in texts that hold one of some strings, or
-#: match a pattern.
-HINTS = {
-    ("email",): ["@"],
-    ("secret",): f"AKIA|{_SECRET}",
-    ("ip", "phone", "number"): "[0-9]",
-    ("male", "female"): [f"{title}{end}" for title in f"{_MALE}|{_FEMALE}".split("|") for end in (" ", ". ")],
-}
+#: Only texts that match this or hold a title are searched.
+HINT = f"[0-9@]|AKIA|{_SECRET}"
+TITLES = [f"{title}{end}" for title in f"{_MALE}|{_FEMALE}".split("|") for end in (" ", ". ")]
 
-#: Syllables of invented names by script, 16 each.
+#: Syllables of invented names by script, 16 each, and the endings of male and
+#: female names.
 SYLLABLES = {
-    "latin": "ba be da do fe ga jo ka le li ma ne ro sa ti vo",
-    "cyrillic": "ба бе да до фе га жо ка ле ли ма не ро са ти во",
+    "Latin": ("ba be da do fe ga jo ka le li ma ne ro sa ti vo", "n", "na"),
+    "Cyrillic": ("ба бе да до фе га жо ка ле ли ма не ро са ти во", "н", "на"),
+    "Greek": ("βα βε δα δο φε γα ζο κα λε λι μα νε ρο σα τι βο", "νος", "να"),
 }
 
 
@@ -85,14 +85,15 @@ def _same_shape(value: Column, digest: Column, first: Column) -> Column:
 def _name(value: Column, kind: Column, digest: Column, more: Column) -> Column:
     """Four syllables and up to eight ``more`` in the script of the name, with an
     ending for its gender."""
-    def spelled(script: str, male: str, female: str) -> Column:
-        syllables = F.array(*map(F.lit, SYLLABLES[script].split()))
+    def spelled(script: str) -> Column:
+        spelling, male, female = SYLLABLES[script]
+        syllables = F.array(*map(F.lit, spelling.split()))
         drawn = [F.get(syllables, F.pmod(_hex(digest, i), F.lit(16))) for i in range(12)]
         return F.concat(*drawn[:4], *[F.when(more > i, syllable).otherwise("") for i, syllable in enumerate(drawn[4:])],
                         F.when(kind == "female", female).otherwise(male))
 
-    name = F.initcap(F.when(value.rlike(r"\p{IsCyrillic}"), spelled("cyrillic", "н", "на")).otherwise(
-        spelled("latin", "n", "na")))
+    name = F.initcap(F.when(value.rlike(r"\p{IsCyrillic}"), spelled("Cyrillic"))
+                     .when(value.rlike(r"\p{IsGreek}"), spelled("Greek")).otherwise(spelled("Latin")))
     return F.when(value == F.upper(value), F.upper(name)).otherwise(name)
 
 
@@ -118,18 +119,27 @@ def surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
             .otherwise(F.concat(_same_shape(value, digest, code), F.when(kind == "secret", letters).otherwise(digits))))
 
 
-def find_entities(text: Column) -> Column:
-    """The different entities of a text as an array of (kind, value)."""
-    def of(kind: str) -> Column:
-        values = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), 0)
-        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+def find_entities(texts: DataFrame) -> DataFrame:
+    """The different entities of each text (columns text_hash and text) as rows
+    text_hash, kind, value.
+
+    They are the matches of ``ANY``, the pattern by which they are replaced.
+    The kind tells how a surrogate is made; all but addresses and names are
+    codes.  A name after titles of both genders counts as male.
+    """
+    text = F.col("text")
+    titled = reduce(or_, [text.contains(s) for s in TITLES])
 
-    def hinted(hint: list[str] | str) -> Column:
-        return text.rlike(hint) if isinstance(hint, str) else reduce(or_, [text.contains(s) for s in hint])
+    def matches(pattern: str, when: Column) -> Column:
+        return F.when(when, F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))).otherwise(F.array().cast("array<string>"))
 
-    none = F.array().cast("array<struct<kind: string, value: string>>")
-    return F.array_distinct(F.concat(*[F.when(hinted(hint), F.concat(*map(of, kinds))).otherwise(none)
-                                       for kinds, hint in HINTS.items()]))
+    # An outer explode keeps Spark from searching each text again to filter it first.
+    found = texts.select("text_hash", matches(PATTERNS["male"], titled).alias("male"), matches(PATTERNS["female"], titled).alias("female"),
+                         F.explode_outer(matches(ANY, titled | text.rlike(HINT))).alias("value")).where("value is not null")
+    value = F.col("value")
+    kind = (F.when(value.rlike(f"^(?:{PATTERNS['email']})$"), "email").when(value.rlike(f"^(?:{PATTERNS['ip']})$"), "ip")
+            .when(F.array_contains("male", value), "male").when(F.array_contains("female", value), "female").otherwise("code"))
+    return found.select("text_hash", kind.alias("kind"), "value").distinct()
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -161,19 +171,13 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     same text.  Null and empty texts, and texts without an entity, stay as
     they are; repeated rows are treated alike; other columns pass unchanged.
     """
-    texts = docs.where("text is not null").select(
-        F.xxhash64("text").alias("text_hash"), find_entities(F.col("text")).alias("found"))
-    # An outer explode keeps Spark from searching each text again to filter it first.
-    found = materialize(texts.select("text_hash", F.explode_outer("found").alias("e"))
-                        .where("e is not null").select("text_hash", "e.*").distinct())
-    table = materialize(surrogate_table(found, key))
-    named = F.col("kind").isin("male", "female")
-    pair = F.struct("value", "surrogate")
-    maps = found.join(table, ["kind", "value"]).groupBy("text_hash").agg(
-        F.collect_list(pair).alias("pairs"), F.collect_list(F.when(named, pair)).alias("names")).select(
-        F.col("text_hash").alias("_hash"), "names", F.map_from_entries(
-            F.array_distinct(F.transform(F.array_distinct("pairs.value"), lambda v: F.struct(
-                v, F.filter("pairs", lambda p: p["value"] == v)[0]["surrogate"])))).alias("by_value"))
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text")
+    found = materialize(find_entities(texts))
+    table = surrogate_table(found, key)
+    named = F.when(F.col("kind").isin("male", "female"), F.struct("value", "surrogate"))
+    # Stored, so that the join sees its size and can split a text with many copies.
+    maps = materialize(found.join(table, ["kind", "value"]).groupBy(F.col("text_hash").alias("_hash")).agg(
+        F.collect_list(named).alias("names"), F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("by_value")))
     joined = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("_own")).join(
         maps, F.col("_own") == F.col("_hash"), "left")
     text = F.col("doc.text")
@@ -181,7 +185,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     # Names that stand alone: in the text between entities.
     between = F.transform(between, lambda part: F.aggregate("names", part, lambda t, n: F.regexp_replace(
         t, F.concat(F.lit(r"(?<!\p{L})"), n["value"], F.lit(r"(?!\p{L})")), n["surrogate"])))
-    replaced = F.transform(entities, lambda e: F.coalesce(F.try_element_at("by_value", e), F.lit("")))
+    # The search that found the entities finds them here, so each has a surrogate.
+    replaced = F.transform(entities, lambda e: F.coalesce(F.element_at("by_value", e), e))
     text = F.when(F.col("by_value").isNotNull(), F.array_join(F.flatten(F.transform(
         F.arrays_zip(between.alias("a"), replaced.alias("b")),
         lambda z: F.array(z["a"], F.coalesce(z["b"], F.lit(""))))), "")).otherwise(text)

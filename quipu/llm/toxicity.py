@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.llm import arrays
@@ -251,25 +251,29 @@ def fit(sample: list[tuple[str, int]], prior: float = 0.1) -> ToxicityModel:
     return ToxicityModel(lexicon, fit_logistic(features, label, weight))
 
 
+def chance_of(model: ToxicityModel, text: Column, spark: SparkSession) -> Column:
+    """The probability that a text is toxic."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(column))
+
+    return score.asNondeterministic()(text)
+
+
 def score_texts(docs: DataFrame, model: ToxicityModel, output: str = "score", text_column: str = "text") -> DataFrame:
     """Adds the probability that a text is toxic as ``output``.
 
     Null and empty texts have no hits and get the lowest score; each row is
     scored on its own, whole text included.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(column))
-
-    return docs.withColumn(output, score.asNondeterministic()(F.col(text_column)))
+    return docs.withColumn(output, chance_of(model, F.col(text_column), docs.sparkSession))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The documents scored below ``threshold``, their columns unchanged."""
-    rows = docs.select(F.struct("*").alias("doc"), F.col("text").alias("text"))
-    return score_texts(rows, model).where(F.col("score") < threshold).select("doc.*")
+    return docs.where(chance_of(model, F.col("text"), docs.sparkSession) < threshold)
 
 
 def fit_on_tables(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -1,11 +1,15 @@
 """Corpus operators against brute force on small rows made up for the tests."""
 
+import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+import tokenizers
+from pyspark.sql import functions as F
 
 from quipu.llm import (
     arrays,
@@ -205,3 +209,55 @@ def test_secrets_and_phone_numbers_in_other_spellings(spark):
     for (before, value), text in zip(private, found):
         assert text.startswith(before) and len(text) == len(before + value) and value not in text
     assert found[len(private):] == plain
+
+
+def test_only_entities_change(spark):
+    # Codes, names and titles made up for the test.
+    private = ["0012 3456 7890 1234 5678 9012 3456", "id 4845 1681 1440 7329, 1234567 1234567 1234567", "10.0.0.1 10.0.0.2.3 a@b.example.com@c.example.com",
+               "Mr Anna Bell and Ms Anna Bell, token=Mr Abcdefgh1", "Mr Αλέξης met Господин Иван", "1234567812345678123456781234567812345678"]
+    plain = ["2001 2002 2003 2004", "in 1999-2000-2001-2002 and 1 2 3", "Room 1234 5678", "Αλέξης and Иван"]
+    docs = spark.createDataFrame([*enumerate(private + plain), (99, None)], "doc_id long, text string")
+    found = [r.text for r in pii.replace_entities(docs, "key").orderBy("doc_id").collect()]
+    assert found[len(private):] == [*plain, None]
+    any_entity = re.compile(r"[\w@.]+")
+    for before, after in zip(private, found):
+        assert any_entity.sub("", before) == any_entity.sub("", after)
+        assert len(re.findall(r"\d", before)) == 0 or len(after) >= len(before) * 0.8
+    assert re.fullmatch(r"Mr [\u0370-\u03ff]+ met Господин [\u0400-\u04ff]+", found[4])
+    assert "Αλέξης" not in found[4] and "Иван" not in found[4]
+
+
+def test_copies_of_one_private_text_get_equal_texts(spark):
+    docs = spark.range(3000).withColumn("text", F.when(F.col("id") % 3 > 0, "write to a.bell@example.com")).withColumnRenamed("id", "doc_id")
+    found = pii.replace_entities(docs, "key")
+    assert found.count() == 3000
+    texts = {r.text: r["count"] for r in found.groupBy("text").count().collect()}
+    assert sorted(texts.values()) == [1000, 2000] and None in texts and "write to a.bell@example.com" not in texts
+
+
+def test_copies_with_other_line_ends_are_found(spark):
+    lines = [_prose(40 + k, 12) for k in range(4)]
+    texts = ["\n".join(lines), "own\r\n" + "\r\n".join(lines), "mine\n" + "\n".join(f"\t{line} " for line in lines) + "\nend"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert found == [texts[0], "own\r", "mine\nend"]
+
+
+def test_a_long_repeated_text_takes_time_in_proportion(spark):
+    text = "\n".join(_prose(k, 6) for k in range(40_000))
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\nnew")], "doc_id long, text string")
+    started = time.monotonic()
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [text, "new"]
+    assert time.monotonic() - started < 60
+
+
+def test_token_ids_are_those_of_the_vocabulary():
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        own = packing.WordTokenizer(file.read())
+    rng = random.Random(4)
+    parts = [*"ab1'!é中 \t\n\r\xa0\u2006\u2028\u3000\x00", "<|endoftext|>", "'s", " the", " Été"]
+    texts = ["", "x<|endoftext|>y"] + ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(5000)]
+    found = [ids.tolist() for run in own.encode(pa.array(texts)) for ids in run]
+    assert found == [reference.encode(text, add_special_tokens=False).ids + [packing.END_OF_TEXT] for text in texts]
