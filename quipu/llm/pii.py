@@ -175,11 +175,11 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     found = materialize(find_entities(texts))
     table = surrogate_table(found, key)
     named = F.when(F.col("kind").isin("male", "female"), F.struct("value", "surrogate"))
-    # Stored, so that the join sees its size and can split a text with many copies.
+    # Stored and merged, so that Spark can split a text with many copies at any size.
     maps = materialize(found.join(table, ["kind", "value"]).groupBy(F.col("text_hash").alias("_hash")).agg(
         F.collect_list(named).alias("names"), F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("by_value")))
     joined = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("_own")).join(
-        maps, F.col("_own") == F.col("_hash"), "left")
+        maps.hint("merge"), F.col("_own") == F.col("_hash"), "left")
     text = F.col("doc.text")
     between, entities = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), 0)
     # Names that stand alone: in the text between entities.
