@@ -9,6 +9,10 @@ merge into whole passages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +31,6 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _trim(text: Column) -> Column:
-    return F.trim(text, F.lit(_BLANK))
-
-
 def _words(text: Column) -> Column:
     """Words of a trimmed text, by the spaces between them."""
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
@@ -51,10 +51,15 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Documents are ordered by id, then by the hash of their text.
     """
-    numbered = F.flatten(F.transform(_lines(F.col("text")), lambda line, i: F.transform(
-        _pieces(line), lambda piece, k: F.struct(_number(i, k).alias("number"), _trim(piece).alias("text")))))
-    hashed = F.transform(F.filter(numbered, lambda p: p["text"] != ""), lambda p: F.struct(
-        p["number"].alias("number"), F.xxhash64(p["text"]).alias("hash"), _words(p["text"]).alias("words")))
+    def hashed_by(trim: Callable[[Column], Column]) -> Column:
+        numbered = F.flatten(F.transform(_lines(F.col("text")), lambda line, i: F.transform(
+            _pieces(line), lambda piece, k: F.struct(_number(i, k).alias("number"), trim(piece).alias("text")))))
+        return F.transform(F.filter(numbered, lambda p: p["text"] != ""), lambda p: F.struct(
+            p["number"].alias("number"), F.xxhash64(p["text"]).alias("hash"), _words(p["text"]).alias("words")))
+
+    # Trimming more than spaces takes longer, so only texts that hold such characters pay for it.
+    blank = reduce(or_, [F.col("text").contains(c) for c in _BLANK.strip(" ")])
+    hashed = F.when(blank, hashed_by(lambda piece: F.trim(piece, F.lit(_BLANK)))).otherwise(hashed_by(F.trim))
     pieces = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), hashed.alias("p"))
 
     def run(i: Column) -> Column:
