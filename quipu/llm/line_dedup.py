@@ -33,7 +33,7 @@ def _lines(text: Column) -> Column:
 
 def _words(text: Column) -> Column:
     """Words of a trimmed text, by the spaces between them."""
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
 
 def _pieces(line: Column) -> Column:
