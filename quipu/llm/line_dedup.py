@@ -40,6 +40,12 @@ def _pieces(line: Column) -> Column:
     return F.when(_words(line) > WORDS, F.filter(F.split(line, _SENTENCE_END, -1), lambda piece: piece != "")).otherwise(F.array(line))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value built once a row.  A column of its own would
+    not ensure that: a filter on the result moves below it and takes its expression along."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _number(line: Column, piece: Column) -> Column:
     """One number for a piece of a line, in the order of the text."""
     return F.shiftleft(line.cast("long"), 32) + piece
@@ -96,17 +102,21 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("numbers").alias("covered"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_own_id"), F.xxhash64("text").alias("_own_hash"))
     joined = rows.join(repeated, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_hash") == F.col("_hash")), "left")
+
     def line_of(number: Column) -> Column:
         return F.shiftright(number, 32).cast("int")
 
+    def joined_text(pieces: Column, left: Column) -> Column:
+        return F.array_join(F.transform(left, lambda number, i: F.concat(
+            F.when((i > 0) & (line_of(number) != line_of(F.get(left, i - 1))), "\n").otherwise(""),
+            F.get(F.get(pieces, line_of(number)), number.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")))), "")
+
+    def rest(pieces: Column) -> Column:
+        numbers = F.flatten(F.transform(pieces, lambda line, i: F.transform(line, lambda _, k: _number(i, k))))
+        return _with(F.array_except(numbers, F.col("covered")), lambda left: joined_text(pieces, left))
+
     cut = F.col("covered").isNotNull()
-    # Each step is a column of its own, so that no array is built anew for every piece.
-    joined = joined.withColumn("pieces", F.when(cut, F.transform(_lines(F.col("doc.text")), _pieces)))
-    numbers = F.flatten(F.transform("pieces", lambda line, i: F.transform(line, lambda _, k: _number(i, k))))
-    joined = joined.withColumn("left", F.array_except(numbers, F.col("covered")))
-    text = F.array_join(F.transform("left", lambda number, i: F.concat(
-        F.when((i > 0) & (line_of(number) != line_of(F.get("left", i - 1))), "\n").otherwise(""),
-        F.get(F.get("pieces", line_of(number)), number.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")))), "")
+    text = _with(F.transform(_lines(F.col("doc.text")), _pieces), rest)
     columns = [c for c in docs.columns if c != "lines_removed"]
     return joined.select(
         *[F.when(cut, text).otherwise(F.col("doc.text")).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns],

@@ -251,6 +251,15 @@ def test_a_long_repeated_text_takes_time_in_proportion(spark):
     assert time.monotonic() - started < 60
 
 
+def test_filtering_the_rest_of_a_long_text_takes_time_in_proportion(spark):
+    text, own = ("\n".join(_prose(k, 6) for k in range(*ends)) for ends in ((0, 10_000), (10_000, 30_000)))
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\n{own}"), (3, text)], "doc_id long, text string")
+    started = time.monotonic()
+    found = line_dedup.drop_repeated_lines(docs).where("trim(text) != ''").orderBy("doc_id").collect()
+    assert [r.text for r in found] == [text, own]
+    assert time.monotonic() - started < 60
+
+
 def test_token_ids_are_those_of_the_vocabulary():
     folder = os.environ["TOKENIZER_DIR"]
     reference = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
