@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipu.functions.dates import decode_date
+from quipu.operators.components import component_roots
 from quipu.rules.config import ALL_RETURN_TYPES, WALK_IN_CUSTOMER
 from quipu.session import materialize
 from quipu.sources.raw import live_headers, read_raw, scope_to_client
@@ -82,3 +83,32 @@ p AS (SELECT a.matnr AS matnr_a, b.matnr AS matnr_b, count(*) AS baskets FROM i
 SELECT matnr_a, matnr_b, baskets, baskets / x.c AS confidence_ab, baskets / y.c AS confidence_ba, baskets * n / (x.c * y.c) AS lift
 FROM p JOIN c x ON x.matnr = matnr_a JOIN c y ON y.matnr = matnr_b CROSS JOIN n WHERE baskets * n > x.c * y.c
 """
+
+
+#: White space that may surround a phone number, email or document number.
+_BLANK = " \t\r\n\f\v\u00a0"
+
+
+def same_customers(orders: DataFrame) -> DataFrame:
+    """Orders (code, customer_id, orders) of one buyer: those that share a
+    document number, phone or email, directly or through other orders.
+
+    Every order is linked to the least one with the same value, not to all of
+    them, so a value that very many orders share adds one link each.
+    """
+    values = [F.struct(F.lit(kind).alias("kind"), F.lower(F.trim(F.col(f"{owner}.{kind}"), F.lit(_BLANK))).alias("value"))
+              for kind in ("doc_number", "phone", "email") for owner in ("customer", "address")]
+    known = materialize(orders.select("code", F.explode(F.array_distinct(F.array(*values))).alias("v"))
+                        .select("code", "v.*").where("value != ''"))
+    least = known.groupBy("kind", "value").agg(F.min("code").alias("least"), F.count("*").alias("n")).where("n > 1")
+    links = known.join(least, ["kind", "value"]).select(F.col("code").alias("a"), F.col("least").alias("b"))
+    roots = component_roots(links).withColumnsRenamed({"node": "code", "root": "customer_id"})
+    found = materialize(orders.select("code").join(roots, "code", "left")
+                        .select("code", F.coalesce("customer_id", "code").alias("customer_id")))
+    sizes = found.groupBy("customer_id").agg(F.count("*").alias("orders"))
+    return found.join(sizes, "customer_id").select("code", "customer_id", "orders")
+
+
+def unify_web_customers(spark: SparkSession, base: str) -> DataFrame:
+    """The buyer behind every web order, to count people instead of accounts."""
+    return same_customers(read_raw(spark, base, "web_orders"))

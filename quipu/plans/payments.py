@@ -3,7 +3,7 @@ final attempts, payment methods, approval rates and reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -252,3 +252,47 @@ x AS (SELECT o.bstnk, o.vbeln, CAST(coalesce(c.collected, 0) AS DECIMAL(38,2)) A
 SELECT bstnk, vbeln, collected, invoiced, CAST(collected - invoiced AS DECIMAL(38,2)) AS difference
 FROM x WHERE collected <> 0 OR invoiced <> 0
 """
+
+
+def payment_outages(spark: SparkSession, base: str, min_attempts: int = 5) -> DataFrame:
+    """Spells of at least ``min_attempts`` consecutive attempts of an issuing
+    bank without an approved one.
+
+    A spell is numbered by the bank's approvals before it.  They are counted
+    within each hour first and then over the hours, so that no task has to sort
+    all attempts of a large bank.
+    """
+    bank = F.upper(F.trim("issuing_bank"))
+    attempts = distinct_payments(spark, base).select(
+        bank.alias("bank"), "txn_id", "created", F.to_date("created").alias("day"), F.hour("created").alias("hour"),
+        F.coalesce(F.upper(F.trim("transaction_status")) == "APPROVAL", F.lit(False)).alias("approved"),
+        (F.col("subtotal_iva") + F.col("iva_value")).alias("value")).where(~F.col("bank").isin("", "NULL", "NO DEFINIDO"))
+    hours = attempts.groupBy("bank", "day", "hour").agg(F.count_if("approved").alias("approvals"))
+    before = F.sum("approvals").over(Window.partitionBy("bank").orderBy("day", "hour")) - F.col("approvals")
+    in_hour = F.count_if("approved").over(Window.partitionBy("bank", "day", "hour").orderBy("created", "txn_id")
+                                          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = attempts.withColumn("in_hour", in_hour).join(
+        hours.select("bank", "day", "hour", before.alias("before")), ["bank", "day", "hour"])
+    # The approval that ends a spell belongs to it.
+    spell = F.col("before") + F.col("in_hour") - F.col("approved").cast("int")
+    failed = ~F.col("approved")
+    return numbered.groupBy("bank", spell.alias("spell")).agg(
+        F.min(F.when(failed, F.struct("created", "txn_id"))).alias("first"), F.max(F.when(failed, F.col("created"))).alias("ended"),
+        F.count_if(failed).alias("attempts"), F.sum(F.when(failed, F.col("value"))).cast(DecimalType(38, 2)).alias("value"),
+        F.max(F.when(F.col("approved"), F.col("created"))).alias("recovered"),
+    ).where(F.col("attempts") >= min_attempts).select(
+        "bank", F.col("first.txn_id").alias("first_txn_id"), F.col("first.created").alias("started"), "ended", "attempts", "value", "recovered")
+
+
+PAYMENT_OUTAGES_SQL = """
+WITH p AS (SELECT DISTINCT ON (txn_id) txn_id, created, upper(trim(issuing_bank)) AS bank, subtotal_iva + iva_value AS value,
+             coalesce(upper(trim(transaction_status)) = 'APPROVAL', false) AS ok FROM gateway_payments),
+r AS (SELECT *, lead(created) OVER (PARTITION BY bank ORDER BY created, txn_id) AS following,
+        row_number() OVER (PARTITION BY bank ORDER BY created, txn_id)
+        - row_number() OVER (PARTITION BY bank, ok ORDER BY created, txn_id) AS run
+      FROM p WHERE bank NOT IN ('', 'NULL', 'NO DEFINIDO'))
+SELECT bank, arg_min(txn_id, (created, txn_id)) AS first_txn_id, min(created) AS started, max(created) AS ended, count(*) AS attempts,
+  CAST(sum(value) AS DECIMAL(38,2)) AS value, max_by(coalesce(following, TIMESTAMP '1900-01-01'), (created, txn_id)) AS recovered
+FROM r WHERE NOT ok GROUP BY bank, run HAVING count(*) >= 5
+"""
+PAYMENT_OUTAGES_SQL = f"SELECT * REPLACE (nullif(recovered, TIMESTAMP '1900-01-01') AS recovered) FROM ({PAYMENT_OUTAGES_SQL})"

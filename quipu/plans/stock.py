@@ -3,6 +3,8 @@ costs, calendars and the quantity history across movements and sales."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -263,3 +265,40 @@ SELECT matnr, 'anti' AS form FROM materials m WHERE NOT EXISTS (SELECT 1 FROM bi
 UNION ALL
 SELECT matnr, 'not_in' FROM materials WHERE matnr NOT IN (SELECT nullif(matnr, '') FROM goods_moves)
 """
+
+
+def stock_aging(spark: SparkSession, base: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Stock on hand per product and plant by how long it has been there, if
+    the oldest goods leave first.
+
+    What is left then came with the latest receipts.  Movements are summed by
+    day before receipts are followed back, so a busy product has one row a day.
+    """
+    quantity = signed_by_flag("menge", "shkzg")
+    days = live_moves(spark, base).withColumn("fecha", decode_date("budat")).where(F.col("fecha") <= as_of).groupBy(
+        "matnr", "werks", "fecha").agg(F.sum(quantity).alias("net"), F.sum(F.when(quantity > 0, quantity).otherwise(0)).alias("received"))
+    product = Window.partitionBy("matnr", "werks")
+    later = F.sum("received").over(product.orderBy(F.desc("fecha"))) - F.col("received")
+    left = days.select("matnr", "werks", "fecha", "received", F.sum("net").over(product).alias("on_hand"), later.alias("later")).where(
+        (F.col("on_hand") > F.col("later")) & (F.col("received") > 0)).withColumn("part", F.least("received", F.col("on_hand") - F.col("later")))
+    age = F.datediff(F.lit(as_of), "fecha")
+    bands = {"d0_90": age <= 90, "d91_180": age.between(91, 180), "d181_365": age.between(181, 365), "d366_plus": age > 365}
+    return left.groupBy("matnr", "werks").agg(
+        F.max("on_hand").cast(DecimalType(38, 3)).alias("on_hand"),
+        *[F.sum(F.when(band, F.col("part")).otherwise(0)).cast(DecimalType(38, 3)).alias(name) for name, band in bands.items()],
+        F.min("fecha").alias("oldest"))
+
+
+STOCK_AGING_SQL = """
+WITH m AS (SELECT matnr, werks, try_strptime(budat, '%Y%m%d')::DATE AS fecha, CASE WHEN shkzg = 'H' THEN -menge ELSE menge END AS q
+           FROM (SELECT DISTINCT * FROM goods_moves WHERE mandt = '300' AND matnr <> '')),
+h AS (SELECT matnr, werks, sum(q) AS on_hand FROM m WHERE fecha <= DATE '2024-12-31' GROUP BY ALL HAVING sum(q) > 0),
+r AS (SELECT matnr, werks, date_diff('day', fecha, DATE '2024-12-31') AS age, fecha, q, on_hand,
+        sum(q) OVER (PARTITION BY matnr, werks ORDER BY fecha DESC ROWS UNBOUNDED PRECEDING) - q AS later
+      FROM m JOIN h USING (matnr, werks) WHERE q > 0 AND fecha <= DATE '2024-12-31'),
+p AS (SELECT *, least(q, on_hand - later) AS part FROM r WHERE later < on_hand)
+SELECT matnr, werks, any_value(on_hand) AS on_hand, coalesce(sum(part) FILTER (age <= 90), 0) AS d0_90,
+  coalesce(sum(part) FILTER (age BETWEEN 91 AND 180), 0) AS d91_180, coalesce(sum(part) FILTER (age BETWEEN 181 AND 365), 0) AS d181_365,
+  coalesce(sum(part) FILTER (age > 365), 0) AS d366_plus, min(fecha) AS oldest
+FROM p GROUP BY matnr, werks
+"""
