@@ -1,15 +1,16 @@
-"""Outages, aged stock, source checks and buyers behind web orders."""
+"""Outages, aged stock, demand forecasts, source checks and buyers behind web orders."""
 
 import random
 
 import pytest
 
-from quipu.plans import customers, integrity, payments, stock
-from tests.compare import assert_same, duck
+from quipu.plans import customers, forecast, integrity, payments, stock
+from tests.compare import assert_same, data_dir, duck
 
 CASES = [
     (payments.payment_outages, payments.PAYMENT_OUTAGES_SQL),
     (stock.stock_aging, stock.STOCK_AGING_SQL),
+    (forecast.forecast_weekly_demand, forecast.FORECAST_WEEKLY_DEMAND_SQL),
     (integrity.check_source_integrity, integrity.CHECK_SOURCE_INTEGRITY_SQL),
 ]
 
@@ -19,6 +20,13 @@ def test_matches_sql(spark, base, query, sql):
     assert_same(query(spark, base), duck(base), sql)
 
 
+def test_forecast_beats_no_demand_and_a_repeat_of_the_last_week(spark):
+    sold = forecast.weekly_demand(spark, data_dir("sf0.01")).where("semana = '2024-11-25'").selectExpr("land1", "matnr", "quantity AS last")
+    rows = forecast.forecast_weekly_demand(spark, data_dir("sf0.01")).join(sold, ["land1", "matnr"], "left")
+    errors = rows.selectExpr("sum(pow(forecast - actual, 2))", "sum(pow(actual, 2))", "sum(pow(coalesce(last, 0) - actual, 2))").first()
+    assert errors[0] < min(errors[1], errors[2])
+
+
 def test_buyers_are_linked_through_chains_of_any_length(spark):
     # Made-up orders: random shared values, and one long chain of phones and emails.
     rng = random.Random(5)
