@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipu.llm import arrays
+from quipu.llm.batches import small_batches
 from quipu.llm.labels import held_out, labelled_sample
+from quipu.session import materialize
 
 #: The training sample: texts per label value, and characters a text may have.
 SAMPLE_ROWS = 3000
@@ -272,8 +274,12 @@ def score_texts(docs: DataFrame, model: ToxicityModel, output: str = "score", te
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The documents scored below ``threshold``, their columns unchanged."""
-    return docs.where(chance_of(model, F.col("text"), docs.sparkSession) < threshold)
+    """The documents scored below ``threshold``, their columns unchanged.
+
+    They are written out at once, so that tasks hold few whole texts at a time.
+    """
+    with small_batches(docs.sparkSession):
+        return materialize(docs.where(chance_of(model, F.col("text"), docs.sparkSession) < threshold))
 
 
 def fit_on_tables(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

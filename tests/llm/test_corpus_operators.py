@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quipu.llm import (
     arrays,
+    batches,
     decontamination,
     jaccard_join,
     language_id,
@@ -179,6 +180,16 @@ def test_misspelled_terms_and_quotation():
     assert found[0, 2] > 0 and found[0, 0] == 0
 
 
+def test_toxic_texts_are_scored_in_small_batches(spark, monkeypatch):
+    """Invented insults stand in for toxic words."""
+    rows, write = [], toxicity.materialize
+    monkeypatch.setattr(toxicity, "materialize", lambda df: rows.append(int(spark.conf.get(batches.KEY))) or write(df))
+    model = toxicity.fit([(f"{_prose(k, 30)} grumblefoot", 1) for k in range(60)] + [(_prose(k + 1000, 30), 0) for k in range(60)])
+    docs = spark.createDataFrame([(1, _prose(9999)), (2, "you grumblefoot there"), (3, None)], "doc_id long, text string")
+    assert {r.doc_id for r in toxicity.drop_toxic(docs, model).collect()} == {1, 3}
+    assert rows == [1000]
+
+
 def test_quality_and_language_on_held_out_texts():
     sample = [(_prose(k), 1) for k in range(60)] + [(_prose(k).replace(" ", "### "), 0) for k in range(60, 120)]
     good, bad = quality_classifier.fit(sample).score(pa.array([_prose(999), _prose(998).replace(" ", "### ")]))
