@@ -39,6 +39,8 @@ BROADCAST_SKETCHES = 200_000
 SENT_SIGNATURES = 1 << 19
 #: Rows, or pairs of texts, that are handed to Python at once.
 BATCH_ROWS = 200
+#: Shingles, and nodes, that a task compares with each other or as many others.
+PART_SHINGLES, PART_NODES = 500_000, 2000
 #: Comparisons with centres before the rest is compared in pairs.
 STAR_ROUNDS = 2
 
@@ -235,21 +237,20 @@ def _shared_signatures(docs: DataFrame) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(collide, "signature long, node long")
 
 
-def _similar(a: pa.Array, b: pa.Array, percent: int) -> list[bool]:
-    sets = []
-    for column in (a, b):
-        own = []
-        for _, data, bounds in arrays.text_chunks(column):
-            found, cuts = shingle_sets(data, bounds)
-            own += [found[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
-        sets.append(own)
+def _set_list(column: pa.Array) -> list[np.ndarray]:
+    """The shingle set of each text."""
     out = []
-    for x, y in zip(*sets):
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
+    for _, data, bounds in arrays.text_chunks(column):
+        found, cuts = shingle_sets(data, bounds)
+        out += [found[i:j] for i, j in zip(cuts[:-1], cuts[1:])]
     return out
 
 
+def _alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _bound(percent: int, n_a, n_b):
     """(100 + percent) times the largest symmetric difference of similar sets."""
     return (100 - percent) * (n_a + n_b)
@@ -270,38 +271,101 @@ def _stars(shared: DataFrame, roots: DataFrame, links: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.max("centre")["node"].alias("b")).select(F.col("node").alias("a"), "b"))
 
 
-def _open_pairs(shared: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) that share a signature, lie in different components and
-    whose sketches allow for their similarity."""
+class _Outlines:
+    """Sizes and sketches of the sets in a group of rows."""
+
+    def __init__(self, group: pa.Table, percent: int) -> None:
+        self.percent, self.sizes = percent, group.column("n_shingles").to_numpy()
+        self.sketches = group.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+        wide = group.column("wide").combine_chunks()
+        self.words, self.bounds = wide.values.to_numpy(), wide.offsets.to_numpy()
+
+    def _apart(self, a: int, b: int) -> int:
+        x, y = (self.words[self.bounds[k]:self.bounds[k + 1]] for k in (a, b))
+        return fewest_differences(x, y) if len(x) and len(y) else 0
+
+    def near(self, a: int, b: np.ndarray) -> np.ndarray:
+        """Those of the rows ``b`` that may be similar to row ``a``."""
+        size, sizes = self.sizes[a], self.sizes[b]
+        b = b[100 * np.minimum(size, sizes) >= self.percent * np.maximum(size, sizes)]
+        if len(b):
+            apart = differing_bits(self.sketches[b], self.sketches[a]).sum(1, dtype=np.int64)
+            b = b[(100 + self.percent) * apart <= _bound(self.percent, size, self.sizes[b])]
+        if len(b) and self.bounds[a] < self.bounds[a + 1]:
+            b = b[[(100 + self.percent) * self._apart(a, k) <= _bound(self.percent, size, self.sizes[k]) for k in b]]
+        return b
+
+
+def _possible_links(shared: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) over which any two nodes can be reached from each other that
+    share a signature, lie in different components and may be similar by their
+    sketches.  A bucket of signatures gives fewer pairs than it has nodes."""
     placed = materialize(shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root")))
     open_ = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     left = placed.join(open_.where("low < high").select("signature"), "signature")
     left = materialize(left)
-    buckets = max(64, left.count() // 20_000)
-    used = materialize(nodes.join(left.select("node").distinct(), "node").select("node", "n_shingles", "sketch"))
+    buckets = max(16, left.count() // 20_000)
+    used = materialize(nodes.join(left.select("node").distinct(), "node").select("node", "n_shingles", "sketch", "wide"))
     # A node has many signatures: its sketch joins them after the shuffle if it can.
     left = left.withColumn("bucket", F.pmod("signature", F.lit(buckets))).repartition("bucket")
     left = left.join(F.broadcast(used) if used.count() <= BROADCAST_SKETCHES else used, "node")
 
-    def compare(group: pa.Table) -> pa.Table:
-        signature, node, root, n = (group.column(c).to_numpy() for c in ("signature", "node", "root", "n_shingles"))
-        sketch = group.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+    def connect(group: pa.Table) -> pa.Table:
+        signature, node, root = (group.column(c).to_numpy() for c in ("signature", "node", "root"))
+        outlines = _Outlines(group, percent)
         order = np.argsort(signature, kind="stable")
         cuts = np.append(np.unique(signature[order], return_index=True)[1], len(order))
-        found = [np.zeros((2, 0), np.int64)]
+        # Nodes that the pairs found so far connect have the same label.
+        label, pairs = np.unique(node, return_inverse=True)[1], []
         for first, last in zip(cuts[:-1], cuts[1:]):
             own = order[first:last]
             roots_here, sizes = np.unique(root[own], return_counts=True)
             # Each pair has a node outside the largest component.
             for a in own[root[own] != roots_here[sizes.argmax()]]:
-                b = own[root[own] != root[a]]
-                apart = differing_bits(sketch[b], sketch[a]).sum(1, dtype=np.int64)
-                b = b[(100 + percent) * apart <= _bound(percent, n[a], n[b])]
-                found.append(np.stack([np.full(len(b), node[a]), node[b]]))
-        pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+                b = outlines.near(a, own[(root[own] != root[a]) & (label[own] != label[a])])
+                if len(b):
+                    joined, one = np.unique(label[b], return_index=True)
+                    pairs += [(node[a], node[k]) for k in b[one]]
+                    label[np.isin(label, joined)] = label[a]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return left.groupBy("bucket").applyInArrow(connect, "a long, b long")
 
-    return left.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+
+def _missing_links(possible: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of similar nodes that connect all components with similar
+    nodes among those that the possible links connect.
+
+    Nodes that possible links connect are compared in one task, or, if they are
+    many, a part of them with another part at a time.  Only pairs that connect
+    something new leave the task.
+    """
+    bunches = materialize(component_roots(possible).withColumnRenamed("root", "bunch"))
+    members = nodes.join(bunches, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = members.groupBy("bunch").agg(F.ceil(F.greatest(
+        F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_NODES)).cast("int").alias("parts"))
+    placed = members.join(parts, "bunch").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "bunch", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        "node", "root", "part", "n_shingles", "sketch", "wide")
+
+    def link(group: pa.Table) -> pa.Table:
+        node, label, part = (group.column(c).to_numpy().copy() for c in ("node", "root", "part"))
+        outlines, sets, pairs = _Outlines(group, percent), _set_list(group.column("text").combine_chunks()), []
+        two = part.min() < part.max()
+        for a in range(len(node)):
+            b = np.arange(a + 1, len(node))
+            b = b[(label[b] != label[a]) & ((part[b] != part[a]) | (not two))]
+            for k in outlines.near(a, b):
+                if label[k] != label[a] and _alike(sets[a], sets[k], percent):
+                    pairs.append((node[a], node[k]))
+                    label[label == label[k]] = label[a]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    cells = cells.join(_texts(bunches, nodes, docs), "node")
+    return materialize(cells.groupBy("bunch", "low", "high").applyInArrow(link, "a long, b long"))
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
@@ -322,17 +386,21 @@ def _likely(pairs: DataFrame, nodes: DataFrame, tested: DataFrame, percent: int)
         (100 + percent) * apart <= most) & ((100 + percent) * wide_apart("wide_a", "wide_b") <= most)).select("a", "b"))
 
 
-def _verified(likely: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose shingle sets are similar enough."""
-    used = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = materialize(nodes.join(used, "node").select("node", "row_hash"))
+def _texts(used: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text) of the nodes in ``used``, one text for each."""
+    wanted = materialize(nodes.join(used.select("node"), "node").select("node", "row_hash"))
     texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row_hash"))
     texts = texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "row_hash")
-    texts = materialize(texts.select("node", "text"))
+    return materialize(texts.select("node", "text").dropDuplicates(["node"]))
+
+
+def _verified(likely: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose shingle sets are similar enough."""
+    texts = _texts(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs)
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(_similar(a, b, percent), pa.bool_())
+        return pa.array([_alike(x, y, percent) for x, y in zip(_set_list(a), _set_list(b))], pa.bool_())
 
     both = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return materialize(both.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
@@ -349,9 +417,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     are not read.
 
     Nodes that share a signature are first compared with a centre among them,
-    in rounds, as the links found show better centres.  Only nodes that are in
-    different components after that are compared in pairs, so a large group
-    of near copies costs about as many comparisons as it has members.
+    in rounds, as the links found show better centres.  Nodes that are in
+    different components after that, and may be similar by their sketches, are
+    compared within tasks, which pass on only the links that connect something
+    new: the rows between steps grow with the texts, not with their pairs.
     """
     if percent < 75:
         raise ValueError("signatures are laid out for a similarity of 75 % or more")
@@ -375,7 +444,7 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
             break
         tested, links = tested.union(likely), links.union(found)
         roots = materialize(component_roots(links))
-    found = _verified(_likely(_open_pairs(shared, roots, nodes, percent), nodes, tested, percent), nodes, docs, percent)
+    found = _missing_links(_possible_links(shared, roots, nodes, percent), roots, nodes, docs, percent)
     if not found.isEmpty():
         roots = materialize(component_roots(links.union(found)))
 

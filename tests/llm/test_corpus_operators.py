@@ -25,6 +25,7 @@ from quipu.llm import (
     sharding,
     toxicity,
 )
+from quipu.session import materialize
 
 SCHEMA = "doc_id long, text string, failed string, hits string"
 
@@ -74,6 +75,31 @@ def test_copies_that_carry_passages_of_other_sites_are_found(spark):
     assert {tuple(r) for r in jaccard_join.near_duplicate_groups(docs).collect()} == expected
 
 
+def test_near_copies_are_connected_by_few_links(spark):
+    # Each text changes its own words of one passage: some pairs are similar, others just not.
+    words, other = _prose(1, 200).split(), _prose(2, 200).split()
+    texts = [" ".join(other[i] if i % 40 == k % 40 and i // 40 < 2 + k % 4 else w for i, w in enumerate(words)) for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    nodes = materialize(jaccard_join._sets(docs))
+    roots = spark.createDataFrame([], "node long, root long")
+    possible = materialize(jaccard_join._possible_links(jaccard_join._shared_signatures(docs), roots, nodes, 75))
+    buckets = 16
+    assert 39 <= possible.count() <= 39 * buckets
+    links = jaccard_join._missing_links(possible, roots, nodes, docs, 75)
+    groups = {group for _, _, group in _grouped_by_brute_force(docs)}
+    assert links.count() == 40 - len(groups)
+    assert {tuple(r) for r in jaccard_join.near_duplicate_groups(docs).collect()} == _grouped_by_brute_force(docs)
+
+
+def test_many_near_copies_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PART_NODES", 7)
+    monkeypatch.setattr(jaccard_join, "STAR_ROUNDS", 0)
+    words = _prose(3, 120).split()
+    texts = [" ".join([*words[k:k + 80], *_prose(4 + k, 4).split()]) for k in range(0, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in jaccard_join.near_duplicate_groups(docs).collect()} == _grouped_by_brute_force(docs)
+
+
 def test_large_sets_are_told_apart_by_a_lower_bound(spark):
     words = _prose(1, 3000).split()
     texts = [words, words[:2800] + _prose(2, 200).split(), words[:1500] + _prose(3, 1500).split(), words[600:] + _prose(4, 900).split()]
