@@ -172,14 +172,18 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 def _frequent_shingles(docs: DataFrame, rows: int) -> np.ndarray:
     """Shingles that stand in several texts of a small sample; they only set
-    the order of signatures and never the result."""
+    the order of signatures and never the result.  Tasks count them, so the
+    driver holds neither the texts nor the rare ones."""
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, rows // SAMPLE_ROWS))) == 0
-    sample = docs.where(share & (F.length("text") <= SAMPLE_CHARS)).select("text").limit(2 * SAMPLE_ROWS).toArrow()
-    found = [np.zeros(0, np.uint64)]
-    for column in sample.column("text").chunks:
-        found += [shingle_sets(data, bounds)[0] for _, data, bounds in arrays.text_chunks(column)]
-    shingle, count = np.unique(np.concatenate(found), return_counts=True)
-    return shingle[count >= 3]
+    sample = docs.where(share & (F.length("text") <= SAMPLE_CHARS)).select("text").limit(2 * SAMPLE_ROWS)
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, bounds in arrays.text_chunks(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(data, bounds)[0].view(np.int64))], ["shingle"])
+
+    found = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where("count >= 3").toArrow()
+    return found.column("shingle").to_numpy().view(np.uint64)
 
 
 def _shared_signatures(docs: DataFrame) -> DataFrame:
