@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from quipu.functions.dates import decode_date
+from quipu.operators.relational import keep_members
 from quipu.operators.tables import overwrite_table, read_back
-from quipu.plans.common import live_order_lines
+from quipu.plans.common import DateRange, live_order_lines
 from quipu.rules.config import ALL_RETURN_TYPES
 from quipu.rules.fulfilment import NO_DATE, delivery_terms, fulfilment_milestones
 from quipu.session import new_location
-from quipu.sources.raw import live_headers, live_lines, read_raw, scope_to_client
+from quipu.sources.raw import distinct_lines, live_headers, live_lines, read_raw, scope_to_client
 
 QUANTITY = DecimalType(38, 3)
 AMOUNT = DecimalType(16, 2)
@@ -23,11 +24,18 @@ def live_orders(spark: SparkSession, base: str) -> DataFrame:
     return scope_to_client(read_raw(spark, base, "sales_orders")).withColumn("fecha", decode_date("erdat"))
 
 
-def order_fact(spark: SparkSession, base: str) -> DataFrame:
+def order_fact(spark: SparkSession, base: str, window: DateRange | None = None) -> DataFrame:
     """One row per order line with ordered quantity, value, tax, cost and
-    margin, whether invoiced, rejected or neither."""
+    margin, whether invoiced, rejected or neither.  With a window, an inclusive
+    range of order dates, only its lines are de-duplicated."""
     orders = live_orders(spark, base).select("vbeln", "fecha", "land1", "vtweg", "zzestado")
-    return live_order_lines(spark, base).join(orders, "vbeln").select(
+    if window is None:
+        lines = live_order_lines(spark, base)
+    else:
+        orders = orders.where(F.col("fecha").between(*window))
+        items = scope_to_client(read_raw(spark, base, "order_items"))
+        lines = distinct_lines(keep_members(items, orders.select("vbeln"), ["vbeln"]))
+    return lines.join(orders, "vbeln").select(
         F.col("vbeln").alias("numeroDocumento"), F.col("posnr").alias("posicionDocumento"), "fecha",
         F.col("land1").alias("codPais"), F.col("vtweg").alias("canalTransaccion"),
         F.col("zzestado").alias("codEstadoDocumento"), F.col("werks").alias("mcuCod"), F.col("matnr").alias("codProducto"),

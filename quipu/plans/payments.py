@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType
 from quipu.functions.dates import clock_time, shift_clock
 from quipu.functions.text import clean_upper, composite_key, nullify
 from quipu.operators.tables import ensure_table, read_back, replace_partition
+from quipu.plans.common import DateRange
 from quipu.session import new_location
 from quipu.sources.raw import LIVE_CLIENT, distinct_lines, read_raw
 
@@ -17,10 +18,13 @@ from quipu.sources.raw import LIVE_CLIENT, distinct_lines, read_raw
 VAT_RATE = 12
 
 
-def distinct_payments(spark: SparkSession, base: str) -> DataFrame:
+def distinct_payments(spark: SparkSession, base: str, window: DateRange | None = None) -> DataFrame:
     """Gateway attempts with webhook replays removed (rows equal in
-    ``txn_id`` are copies)."""
-    return read_raw(spark, base, "gateway_payments").dropDuplicates(["txn_id"])
+    ``txn_id`` are copies), of an inclusive range of local dates if given."""
+    attempts = read_raw(spark, base, "gateway_payments")
+    if window is not None:
+        attempts = attempts.where(F.to_date(shift_clock("created")).between(*window))
+    return attempts.dropDuplicates(["txn_id"])
 
 
 def payment_methods_of(payments: DataFrame) -> DataFrame:
@@ -31,10 +35,11 @@ def payment_methods_of(payments: DataFrame) -> DataFrame:
         F.max("issuing_bank").alias("binBanco"))
 
 
-def collections(payments: DataFrame, country: str = "EC") -> DataFrame:
-    """The collections fact from de-duplicated gateway attempts."""
+def collections(payments: DataFrame, country: str = "EC", methods: DataFrame | None = None) -> DataFrame:
+    """The collections fact from de-duplicated gateway attempts.  ``methods``
+    are the :func:`payment_methods_of` all attempts, where these are a part."""
     local = shift_clock("created")
-    methods = payment_methods_of(payments).withColumnsRenamed(
+    methods = (payment_methods_of(payments) if methods is None else methods).withColumnsRenamed(
         {"masked_card": "__card", "card_type": "__type", "payment_brand": "__brand"})
     x = payments.withColumn("__local", local).join(
         methods,

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from quipu.functions.dates import decode_date
 from quipu.operators.export import apply_retention, export_full, export_window
 from quipu.plans import dimensions, documents, orders, payments, sales_fact, stock
+from quipu.plans.common import DateRange
 from quipu.rules.costs import daily_web_costs
 from quipu.session import new_location
 from quipu.sources.raw import LIVE_CLIENT, read_raw
@@ -28,8 +29,7 @@ PUBLISH_AUDIT = StructType([
     StructField("rows_written", LongType()), StructField("seconds", DoubleType()),
 ])
 
-Window = tuple[dt.date, dt.date]
-Builder = Callable[[SparkSession, str, Window], DataFrame]
+Builder = Callable[[SparkSession, str, DateRange], DataFrame]
 # Month column by which the sinks of facts are partitioned.
 MONTH = "mes"
 
@@ -39,12 +39,18 @@ def _always(build: Callable[[SparkSession, str], DataFrame]) -> Builder:
     return lambda spark, base, window: build(spark, base)
 
 
-def _documents(spark: SparkSession, base: str, window: Window) -> DataFrame:
+def _documents(spark: SparkSession, base: str, window: DateRange) -> DataFrame:
     """Documents of the window, dated by creation (orders) or billing (invoices)."""
     lines = documents.document_lines(spark, base, start=window[0], end=window[1])
     return lines.withColumn("fecha", F.coalesce("fechaFacturacion", "fechaCreacion"))
 
 
+def _collections(spark: SparkSession, base: str, window: DateRange) -> DataFrame:
+    """Card collections of the window; a card's bank is still the one known from all attempts."""
+    methods = payments.payment_methods_of(payments.distinct_payments(spark, base))
+    return payments.collections(payments.distinct_payments(spark, base, window), methods=methods)
+
+
 # (published name, export mode, date column, builder)
 MANIFEST: list[tuple[str, str, str | None, Builder]] = [
     ("cat_pais", "full", None, _always(dimensions.countries)),
@@ -58,8 +64,8 @@ MANIFEST: list[tuple[str, str, str | None, Builder]] = [
     ("cat_documento_vta_ped", "window", "fecha", _documents),
     ("ro_ventas_ec", "window", "fecha", lambda s, b, w: sales_fact.sales_fact_ec(s, b, window=w)),
     ("ro_ventas_pe", "window", "fecha", lambda s, b, w: sales_fact.sales_fact_pe(s, b, window=w)),
-    ("ro_venta_pedido", "window", "fecha", _always(orders.order_fact)),
-    ("ro_recaudaciones", "window", "idTiempo", _always(lambda s, b: payments.collections(payments.distinct_payments(s, b)))),
+    ("ro_venta_pedido", "window", "fecha", orders.order_fact),
+    ("ro_recaudaciones", "window", "idTiempo", _collections),
     ("stock_transaccional", "last_day", "fecha",
      _always(lambda s, b: stock.stock_ledger(read_raw(s, b, "goods_moves").where(F.col("mandt") == LIVE_CLIENT)))),
 ]

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quipu.plans import common, customers, orders
+from quipu.plans import common, customers, orders, payments
 from quipu.plans import dimensions as dim
 from quipu.plans import documents as doc
 from quipu.plans import publish as pub
@@ -68,6 +68,17 @@ def test_publish_reports_every_table(spark, base):
     assert all(r.rows_written >= 0 for r in audit.values())
 
 
+def test_windowed_exports_build_only_their_window(spark, base):
+    window = (dt.date(2023, 3, 1), dt.date(2023, 4, 30))
+    builders = {name: (day, build) for name, _, day, build in pub.MANIFEST}
+    for name, whole in (("ro_venta_pedido", orders.order_fact(spark, base)),
+                        ("ro_recaudaciones", payments.collections(payments.distinct_payments(spark, base)))):
+        day, build = builders[name]
+        part, whole = build(spark, base, window), whole.where(F.col(day).between(*window))
+        assert part.exceptAll(whole).count() == whole.exceptAll(part).count() == 0
+        assert part.count() == build(spark, base, window).where(F.col(day).between(*window)).count() > 0
+
+
 def test_a_windowed_load_prepares_only_its_lines(spark, base):
     window = (dt.date(2023, 3, 1), dt.date(2023, 3, 31))
     for build in (sf.sales_fact_ec, sf.sales_fact_pe):
