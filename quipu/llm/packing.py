@@ -145,8 +145,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> Da
 
     rest = [F.col(c) for c in docs.columns if c not in ("text", "piece", "start", "length", "ids")]
     encoded = docs.select(*rest, pieces(F.col("text")).alias("_pieces"))
+    # Every text has a piece.  The plain posexplode would first look for texts
+    # without any, and tokenise all of them once more to do so.
     cut = encoded.select(*rest, (F.octet_length(F.col("_pieces")[0])).alias("_first"),
-                         F.posexplode("_pieces").alias("piece", "ids"))
+                         F.posexplode_outer("_pieces").alias("piece", "ids"))
     size = (F.octet_length("ids") / 4).cast("long")
     start = F.when(F.col("piece") == 0, 0).otherwise(F.col("_first") / 4 + (F.col("piece") - 1) * length).cast("long")
     return cut.select(*rest, "piece", start.alias("start"), size.alias("length"), "ids")

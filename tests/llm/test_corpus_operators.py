@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small rows made up for the tests."""
 
+import base64
 import os
 import random
 import re
@@ -26,6 +27,7 @@ from quipu.llm import (
     toxicity,
 )
 from quipu.session import materialize
+from tests.test_plans import plan_text
 
 SCHEMA = "doc_id long, text string, failed string, hits string"
 
@@ -167,9 +169,15 @@ def test_shards_are_even_and_gapless(spark, docs):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
-def test_sequences_are_gapless_and_keep_all_ids(spark, docs, tmp_path):
-    import base64
+def test_texts_are_tokenised_once(spark, tmp_path):
+    (tmp_path / "ranks").write_bytes(b"\n".join(base64.b64encode(bytes([k])) + b" %d" % k for k in range(256)))
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    pieces = packing.tokenize(docs, str(tmp_path / "ranks"))
+    assert plan_text(pieces).count("\nArguments: [pieces(") == 1
+    assert sorted((r.doc_id, r.piece, r.start, r.length) for r in pieces.collect()) == [(1, 0, 0, 8), (2, 0, 0, 1)]
+
 
+def test_sequences_are_gapless_and_keep_all_ids(spark, docs, tmp_path):
     ranks = tmp_path / "bytes.tiktoken"
     ranks.write_bytes(b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256)))
     pieces = packing.store_pieces(packing.tokenize(docs.select("doc_id", "text"), str(ranks), 64))
